@@ -11,12 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.functions import clock
+from quoteflow.functions import parsing as ps
 from quoteflow.operators import backtest as bt
+from quoteflow.operators import cleaning as cl
+from quoteflow.operators import extract as ex
 from quoteflow.operators import features as fe
 from quoteflow.operators import labels as lb
 from quoteflow.operators import prepare as pr
 from quoteflow.operators import returns as rt
 from quoteflow.operators import snapshots as sn
+from quoteflow.plans import jobs
+from quoteflow.session import new_work_dir
+from quoteflow.sources import layers
 from quoteflow.sources import tables as tb
 
 # ---------------------------------------------------------------- features
@@ -227,3 +233,45 @@ def promotion_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def best_candidate(spark: SparkSession, base_dir: str) -> DataFrame:
     return bt.best_candidate(robust_score(spark, base_dir))
+
+# ---------------------------------------------------------------- pages and cleaning
+
+
+def extract_pages_to_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "extract")
+    return jobs.extract_pages(tb.quote_pages(spark, base_dir), out)
+
+
+def clean_raw_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "clean")
+    return jobs.clean_raw(tb.raw_quotes(spark, base_dir), out)
+
+
+def quarantine_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cl.quarantine_quotes(cl.parse_raw(tb.raw_quotes(spark, base_dir)))
+
+
+def parse_quote_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cl.parse_quote_time(tb.raw_quotes(spark, base_dir))
+
+
+def parse_price_pair(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cl.parse_price_pairs(tb.raw_quotes(spark, base_dir))
+
+
+def symbol_from_href(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ex.quote_links(tb.quote_pages(spark, base_dir))
+
+
+def capture_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
+    files = tb.quote_files(spark, base_dir).select("path")
+    return files.select("path", ps.capture_metadata(F.col("path")).alias("m")).select(
+        "path", "m.stamp_at", "m.date", "m.page")
+
+
+def register_layer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the raw rows as a date-partitioned layer and expose it as a table
+    whose columns and partitions are discovered from the files."""
+    out = new_work_dir(spark, "layer")
+    layers.write_partitioned(tb.raw_quotes(spark, base_dir), out)
+    return layers.register_layer(spark, out, "raw_quotes_layer")
