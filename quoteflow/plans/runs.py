@@ -17,9 +17,11 @@ from quoteflow.operators import cleaning as cl
 from quoteflow.operators import extract as ex
 from quoteflow.operators import features as fe
 from quoteflow.operators import labels as lb
+from quoteflow.operators import monitoring as mo
 from quoteflow.operators import prepare as pr
 from quoteflow.operators import returns as rt
 from quoteflow.operators import snapshots as sn
+from quoteflow.operators import store as st
 from quoteflow.plans import jobs
 from quoteflow.session import new_work_dir
 from quoteflow.sources import layers
@@ -275,3 +277,82 @@ def register_layer(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_work_dir(spark, "layer")
     layers.write_partitioned(tb.raw_quotes(spark, base_dir), out)
     return layers.register_layer(spark, out, "raw_quotes_layer")
+
+# ---------------------------------------------------------------- files and logs
+
+
+def recent_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mo.recent_files(tb.quote_files(spark, base_dir))
+
+
+def unprocessed_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mo.unprocessed_files(tb.quote_files(spark, base_dir), tb.process_log(spark, base_dir))
+
+
+def oldest_pending(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mo.oldest_pending(unprocessed_files(spark, base_dir))
+
+
+def missing_captures(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mo.missing_captures(tb.quote_pages(spark, base_dir))
+
+
+def empty_layer_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mo.empty_layer_alerts(tb.quote_files(spark, base_dir), build_features(spark, base_dir))
+
+
+def latest_log_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mo.latest_log_stream(tb.job_logs(spark, base_dir))
+
+
+def series_from_logs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mo.series_from_logs(tb.job_logs(spark, base_dir))
+
+
+def sample_quotes_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mo.sample_quotes_report(tb.job_logs(spark, base_dir))
+
+# ---------------------------------------------------------------- feature store
+
+
+def seed_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return st.seed_features(tb.feature_store(spark, base_dir))
+
+
+def pack_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    rows = st.seed_features(tb.feature_store(spark, base_dir))
+    return rows.select("comp_code", "quote_dt", st.packed_values(rows).alias("vals2"))
+
+
+def upsert_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    new = st.pack_items(build_features(spark, base_dir))
+    return st.merge_items(tb.feature_store(spark, base_dir), new)
+
+
+def lookup_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return st.lookup_features(tb.feature_store(spark, base_dir),
+                              tb.legacy_feature_docs(spark, base_dir))
+
+
+def feature_json_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "feature-json")
+    jobs.write_feature_json(build_features(spark, base_dir), out)
+    return jobs.read_feature_json(spark, out)
+
+
+def ingest_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feature rows of quote files not yet logged, each symbol continuing
+    from its newest stored item."""
+    quotes = tb.quotes(spark, base_dir)
+    logged = tb.process_log(spark, base_dir).select(F.col("obj_key").alias("source_file"))
+    pending = quotes.join(logged, "source_file", "left_anti")
+    state = st.seed_features(st.latest_items(tb.feature_store(spark, base_dir))).filter(
+        F.col("price").isNotNull())
+    return fe.build_features(pending, state=state)
+
+
+def rebuild_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full refresh of the feature rows, the item store and the process log."""
+    out = new_work_dir(spark, "rebuild")
+    return jobs.rebuild_store(tb.quotes(spark, base_dir), f"{out}/rows", f"{out}/store",
+                              f"{out}/process_log", "rebuild")
