@@ -22,8 +22,10 @@ from quoteflow.operators import prepare as pr
 from quoteflow.operators import returns as rt
 from quoteflow.operators import snapshots as sn
 from quoteflow.operators import store as st
+from quoteflow.operators import models as md
 from quoteflow.plans import jobs
-from quoteflow.session import new_work_dir
+from quoteflow.plans import training as tr
+from quoteflow.session import checkpoint_root, new_work_dir
 from quoteflow.sources import layers
 from quoteflow.sources import tables as tb
 
@@ -356,3 +358,86 @@ def rebuild_features(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_work_dir(spark, "rebuild")
     return jobs.rebuild_store(tb.quotes(spark, base_dir), f"{out}/rows", f"{out}/store",
                               f"{out}/process_log", "rebuild")
+
+# ---------------------------------------------------------------- models
+
+
+def price_change_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
+    features = build_features(spark, base_dir)
+    returns = rt.price_returns(features)
+    encoded = rt.encode_bins(returns, rt.fit_return_bins(returns))
+    return md.price_change_dataset(features, encoded, fe.input_vector(features))
+
+
+def train_price_change_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "price-change")
+    return tr.train_price_change(_features_once(spark, base_dir), out).select(
+        "comp_code", "quote_dt", "p_price", "p_high", "p_low")
+
+
+def fit_signal_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "signal-model")
+    models, hold = tr.train_signal_model(_features_once(spark, base_dir), f"{out}/dev")
+    return md.score_signals(models, hold).select("tick", "comp_code", *md.SIGNALS)
+
+
+def score_signals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Signals of a freshly trained model for every snapshot row."""
+    out = new_work_dir(spark, "score")
+    features = _features_once(spark, base_dir)
+    models, _ = tr.train_signal_model(features, f"{out}/dev")
+    rows = tr.snapshot_vectors(features).withColumn(
+        "inputs", F.concat("inputs", F.array(F.lit(0.0))))
+    return md.score_signals(models, rows).select("tick", "tick_dt", "comp_code", *md.SIGNALS)
+
+
+def train_challenger(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "challenger")
+    return tr.train_challenger(_features_once(spark, base_dir), out)
+
+
+def perturb_signals(spark: SparkSession, base_dir: str) -> DataFrame:
+    signals = bt.dedupe_signals(tb.strategy_signals(spark, base_dir))
+    terms = md.candidate_terms(spark, 10, len(md.SIGNALS), seed=3)
+    return md.perturb_signals(signals, terms, 10, md.SIGNALS)
+
+
+def search_strategies(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "search")
+    return tr.search_strategies(tb.strategy_signals(spark, base_dir),
+                                _features_once(spark, base_dir), out)
+
+
+def _features_once(spark, base_dir):
+    """Feature rows computed once and cut from their lineage, for workflows
+    that read them many times (model fitting passes over the data)."""
+    checkpoint_root(spark)
+    return build_features(spark, base_dir).checkpoint()
+
+
+def _draws(spark, base_dir, out):
+    features = _features_once(spark, base_dir)
+    pred = tr.train_price_change(features, out)
+    edges = spark.read.parquet(f"{out}/edges")
+    return features, pred, md.draw_returns(pred, edges)
+
+
+def draw_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _draws(spark, base_dir, new_work_dir(spark, "draws"))[2]
+
+
+def next_quote_scenarios(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What-if next quotes from the draws at each symbol's newest scored row."""
+    features, pred, draws = _draws(spark, base_dir, new_work_dir(spark, "scenarios"))
+    newest = pred.groupBy("comp_code").agg(F.max("quote_dt").alias("quote_dt"))
+    at = features.join(newest, ["comp_code", "quote_dt"]).select("comp_code", "price")
+    rows = draws.join(newest, ["comp_code", "quote_dt"])
+    growth = rt.cumulative_growth(rt.price_returns(features))
+    last_growth = growth.groupBy("comp_code").agg(F.max_by("growth", "quote_dt").alias("growth"))
+    return md.next_quote_scenarios(rows, at, last_growth)
+
+
+def test_and_promote(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "promote")
+    return tr.test_and_promote(tb.strategy_signals(spark, base_dir),
+                               _features_once(spark, base_dir), out)
