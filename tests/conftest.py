@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import duckdb
 import pytest
 
-from quoteflow.session import build_session
+from quoteflow.session import build_session, checkpoint_root
 
 
 def data_dir(sf: str) -> str:
@@ -20,10 +19,7 @@ def data_dir(sf: str) -> str:
 def spark():
     session = build_session("local[4]", shuffle_partitions=4, app_name="quoteflow-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        ckpt = tempfile.mkdtemp(prefix="quoteflow-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", ckpt)
-        session.sparkContext.setCheckpointDir(ckpt)
+    checkpoint_root(session)
     yield session
     session.stop()
 
