@@ -274,11 +274,9 @@ def capture_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def register_layer(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the raw rows as a date-partitioned layer and expose it as a table
-    whose columns and partitions are discovered from the files."""
-    out = new_work_dir(spark, "layer")
-    layers.write_partitioned(tb.raw_quotes(spark, base_dir), out)
-    return layers.register_layer(spark, out, "raw_quotes_layer")
+    """The layers' tables and date partitions, discovered from the object
+    listing and exposed as the view ``quote_layers``."""
+    return layers.register_layer_catalog(tb.quote_files(spark, base_dir), "quote_layers")
 
 # ---------------------------------------------------------------- files and logs
 
