@@ -89,3 +89,29 @@ def sample_close_series(snapshots: DataFrame, n: int = 10) -> DataFrame:
               .agg(F.array_sort(F.collect_list(F.struct("tick_dt", "adj_price"))).alias("s")))
     return closes.select("comp_code",
                          F.transform("s", lambda x: round_cents(x["adj_price"])).alias("closes"))
+
+
+# Reference SQL over a ``features`` view (rows of build_features).
+SNAPSHOTS_SQL = """
+WITH rows AS (
+  SELECT date_trunc('hour', quote_dt) AS tick_dt, comp_code, quote_dt, price, scale,
+    row_number() OVER (PARTITION BY date_trunc('hour', quote_dt), comp_code
+                       ORDER BY quote_dt DESC) AS rn
+  FROM features)
+SELECT dense_rank() OVER (ORDER BY tick_dt) AS tick, tick_dt, comp_code, quote_dt, price,
+  scale, price * scale AS adj_price
+FROM rows WHERE rn = 1
+"""
+
+UP_DOWN_MOVES_SQL = "WITH snaps AS (" + SNAPSHOTS_SQL + """),
+moves AS (
+  SELECT b.adj_price / a.adj_price - 1 AS r
+  FROM snaps a JOIN snaps b ON a.comp_code = b.comp_code AND b.tick = a.tick + 1)
+SELECT avg(r) FILTER (WHERE r > 0) AS mean_up, avg(r) FILTER (WHERE r < 0) AS mean_down
+FROM moves
+"""
+
+REPLAY_ORDER_SQL = """
+SELECT row_number() OVER (ORDER BY quote_dt, comp_code) AS ordinal, comp_code, quote_dt
+FROM features
+"""
