@@ -289,36 +289,50 @@ def portfolio_value(ledger: DataFrame) -> DataFrame:
     return ledger.select("run_id", "tick", "cash", "holdings_value", "capital")
 
 
+def _week_terms(ledger: DataFrame, week: int) -> DataFrame:
+    """Ledger rows with ``ret40`` at ticks 41, 81, ... and ``worst``, the
+    running minimum of those returns (null elsewhere); one window pass."""
+    w = Window.partitionBy("run_id").orderBy("tick")
+    at_week = (F.col("tick") > week) & ((F.col("tick") - 1) % week == 0)
+    rows = ledger.withColumn("ret40", F.when(
+        at_week, F.col("capital") / F.lag("capital", week).over(w) - 1))
+    running = F.min("ret40").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    return rows.withColumn("worst", F.when(at_week, running))
+
+
 def worst_week(ledger: DataFrame, week: int = WEEK_TICKS) -> DataFrame:
     """Running minimum of the capital returns over non-overlapping 40-tick spans."""
-    w = Window.partitionBy("run_id").orderBy("tick")
-    rows = ledger.select("run_id", "tick", "capital",
-                         F.lag("capital", week).over(w).alias("_back"))
-    at = rows.filter((F.col("tick") > week) & ((F.col("tick") - 1) % week == 0))
-    at = at.withColumn("ret40", F.col("capital") / F.col("_back") - 1)
-    return at.select("run_id", "tick", "ret40",
-                     F.min("ret40").over(w.rowsBetween(Window.unboundedPreceding, 0))
-                     .alias("worst"))
+    return (_week_terms(ledger, week).filter(F.col("ret40").isNotNull())
+            .select("run_id", "tick", "ret40", "worst"))
 
 
-def strategy_score(ledger: DataFrame, start_cash: float = START_CASH,
-                   week: int = WEEK_TICKS) -> DataFrame:
-    """Running score: tick return plus holding, activity and worst-week terms."""
+def scored_ledger(ledger: DataFrame, start_cash: float = START_CASH,
+                  week: int = WEEK_TICKS) -> DataFrame:
+    """Ledger rows with their running score, in one pass of windows that share
+    one ordering by (run_id, tick): the ledger is computed once and shuffled
+    once."""
     w = Window.partitionBy("run_id").orderBy("tick")
-    worst = worst_week(ledger, week).select("run_id", "tick", "worst")
-    rows = ledger.join(worst, ["run_id", "tick"], "left")
+    rows = _week_terms(ledger, week)
     prev = F.coalesce(F.lag("capital").over(w), F.lit(start_cash))
     term = (F.col("capital") / prev - 1
             + F.least(F.lit(1), F.col("n_positions")) / 10000
             + F.col("n_sold") / F.col("tick") / 2000
             + F.coalesce(F.col("worst") / week, F.lit(0.0)))
-    rows = rows.withColumn("_term", term)
-    return rows.select("run_id", "tick", F.sum("_term").over(
-        w.rowsBetween(Window.unboundedPreceding, 0)).alias("score"))
+    return rows.withColumn("score", F.sum(term).over(
+        w.rowsBetween(Window.unboundedPreceding, 0))).drop("ret40", "worst")
+
+
+def strategy_score(ledger: DataFrame, start_cash: float = START_CASH,
+                   week: int = WEEK_TICKS) -> DataFrame:
+    """Running score: tick return plus holding, activity and worst-week terms."""
+    return scored_ledger(ledger, start_cash, week).select("run_id", "tick", "score")
 
 
-def run_summary(ledger: DataFrame, scores: DataFrame) -> DataFrame:
-    joined = ledger.join(scores, ["run_id", "tick"])
+def run_summary(ledger: DataFrame, scores: DataFrame | None = None) -> DataFrame:
+    """Last tick of every run: capital, cash, counts and score.  Without
+    ``scores`` the score is computed along with the ledger rows."""
+    joined = (scored_ledger(ledger) if scores is None
+              else ledger.join(scores, ["run_id", "tick"]))
     last = joined.groupBy("run_id").agg(F.max_by(
         F.struct("tick", "cash", "capital", "n_bought", "n_sold", "score"), "tick").alias("s"))
     return last.select("run_id", F.col("s.tick").alias("n_ticks"),

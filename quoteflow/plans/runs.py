@@ -220,7 +220,7 @@ def strategy_score(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _summary(spark, base_dir):
     ledger = _ledger(spark, base_dir)
-    return bt.run_summary(ledger, bt.strategy_score(ledger))
+    return bt.run_summary(ledger)
 
 
 def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:

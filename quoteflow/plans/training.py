@@ -95,7 +95,7 @@ def backtest_models(signal_sets: dict[str, DataFrame], snapshots: DataFrame) ->
         r = model_runs(scored, model_id)
         runs = r if runs is None else runs.unionByName(r)
     ledger = bt.backtest_ledger(runs, snapshots)
-    return bt.robust_score(bt.run_summary(ledger, bt.strategy_score(ledger)))
+    return bt.robust_score(bt.run_summary(ledger))
 
 
 def train_challenger(features: DataFrame, model_dir: str) -> DataFrame:
@@ -130,7 +130,7 @@ def search_strategies(signals: DataFrame, features: DataFrame, model_dir: str,
         "tick_dt", "comp_code", *md.SIGNALS)
     snaps = sn.market_snapshots(features)
     ledger = bt.backtest_ledger(runs, snaps)
-    robust = bt.robust_score(bt.run_summary(ledger, bt.strategy_score(ledger)))
+    robust = bt.robust_score(bt.run_summary(ledger))
     best = bt.best_candidate(robust)
     winner = best.select(F.regexp_extract("model_id", r"cand(\d+)", 1).cast("long")
                          .alias("candidate"))
@@ -178,7 +178,7 @@ def test_and_promote(signals: DataFrame, features: DataFrame, model_dir: str,
     runs = runs_of(scored, "current").unionByName(runs_of(signals, "production"))
     snaps = sn.market_snapshots(features)
     ledger = bt.backtest_ledger(runs, snaps)
-    robust = bt.robust_score(bt.run_summary(ledger, bt.strategy_score(ledger)))
+    robust = bt.robust_score(bt.run_summary(ledger))
     by_suite = robust.select(F.split("model_id", "~s")[0].alias("model_id"),
                              F.split("model_id", "~s")[1].alias("suite"), "robust")
     return bt.suite_decisions(by_suite, incumbent="production")
