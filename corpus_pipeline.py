@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quoteflow.llm import jaccard_join
 from quoteflow.llm import quality_rules
 from quoteflow.llm.queries import table
 from quoteflow.session import new_work_dir
@@ -18,8 +19,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return quality_rules.keep_good(docs, quality_rules.fit_rules(docs, table(spark, folder, "labels")))
 
 
+def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each near-duplicate group."""
+    return jaccard_join.keep_one(docs, new_work_dir(spark, "similar-documents"))
+
+
 STAGES = [
     ("quality rules", keep_good_documents),
+    ("near duplicates", keep_one_of_similar),
 ]
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quoteflow.llm import columns
 from quoteflow.llm import word_hashes as wh
 
 MIN_WORDS = 10
@@ -102,17 +103,20 @@ def with_counts(docs: DataFrame, text: str = "text", column: str = "text_counts"
     The struct column replaces one of its name.
     """
     docs = docs.drop(column)
+    helper = columns.unused(docs, "counted text")
     fields = T.StructType([T.StructField(name, T.LongType()) for name in COUNTS])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [_block_counts(data, starts) for _, _, data, starts in wh.text_blocks(batch["counted text"])]
+            parts = [_block_counts(data, starts) for _, _, data, starts in wh.text_blocks(batch[helper])]
             counts = np.vstack(parts) if parts else np.zeros((0, len(COUNTS)), np.int64)
             found = pa.StructArray.from_arrays([pa.array(counts[:, i]) for i in range(len(COUNTS))], COUNTS)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], found], [*batch.schema.names[:-1], column])
+            rest = [i for i, name in enumerate(batch.schema.names) if name != helper]
+            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in rest), found],
+                                             [*(batch.schema.names[i] for i in rest), column])
 
     schema = T.StructType([*docs.schema.fields, T.StructField(column, fields)])
-    return docs.withColumn("counted text", F.col(text).cast("string")).mapInArrow(count, schema)
+    return docs.withColumn(helper, F.col(text).cast("string")).mapInArrow(count, schema)
 
 
 def fixed_rejection(counts: str = "text_counts") -> Column:
@@ -233,8 +237,6 @@ def judge(docs: DataFrame, rules: list[Rule], key: str = "doc_id", text: str = "
 
 def keep_good(docs: DataFrame, rules: list[Rule], text: str = "text") -> DataFrame:
     """The documents that no rule rejects, with their columns as they were."""
-    column = "text_counts"
-    while column in docs.columns:
-        column += "_"
+    column = columns.unused(docs, "text_counts")
     kept = with_counts(docs, text, column).where(~fixed_rejection(column) & ~rejection(rules, column))
-    return kept.select(*[F.col(f"`{name}`") for name in docs.columns])
+    return kept.select(columns.own(docs))

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quoteflow.llm import jaccard_join
+from quoteflow.llm import license_scan
 from quoteflow.llm import quality_rules
+from quoteflow.session import new_work_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,3 +21,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     rules = quality_rules.fit_rules(docs, table(spark, folder, "labels"))
     return quality_rules.judge(docs, rules).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return license_scan.scan(table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's near-duplicate group and number of links; one of a group is kept."""
+    joined = jaccard_join.join(table(spark, folder, "documents"), new_work_dir(spark, "similar-documents"))
+    return joined.select("doc_id", "n_links", "component_id", F.expr("doc_id <=> component_id").alias("kept"))
