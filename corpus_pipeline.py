@@ -6,9 +6,14 @@ Its result is written as Parquet and read again before the next stage starts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quoteflow.llm import jaccard_join
+from quoteflow.llm import packing
+from quoteflow.llm import personal_data
 from quoteflow.llm import quality_rules
 from quoteflow.llm.queries import table
 from quoteflow.session import new_work_dir
@@ -24,9 +29,25 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return jaccard_join.keep_one(docs, new_work_dir(spark, "similar-documents"))
 
 
+def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """All documents, personal data in their texts replaced by its kind."""
+    hidden = personal_data.redact(docs, personal_data.fit(docs))
+    if "n_chars" in docs.columns:
+        hidden = hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return hidden
+
+
+def pack_into_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Token ids of all documents, cut into pieces that fill sequences of 1024."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack_documents(docs, tokenizer, with_ids=True)
+
+
 STAGES = [
     ("quality rules", keep_good_documents),
     ("near duplicates", keep_one_of_similar),
+    ("personal data", hide_personal_data),
+    ("packing", pack_into_sequences),
 ]
 
 

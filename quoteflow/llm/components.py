@@ -62,3 +62,23 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         links = (large.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
                  .union(least.select("a", F.col("least").alias("b"))))
+
+
+def linked_rows(rows: DataFrame, classes: DataFrame, links: DataFrame, folder: str) -> DataFrame:
+    """One row per row of ``rows`` (key, node): key, node, group, n_links and component_id.
+
+    ``classes`` has the number of ``members``, equal rows, of each node; ``links`` has for
+    a linked node ``a`` how many rows it is linked with and one linked node ``b``.  n_links
+    counts the other rows linked with or equal to a row, group is the smallest node and
+    component_id the smallest key that links lead to.  A node without class has no links.
+    """
+    exact = connected_components(links.select("a", "b"), folder)
+    counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
+    known = (classes.select("node", "members").join(exact, "node", "left").join(counts, "node", "left")
+             .withColumn("component", F.coalesce("component", "node")))
+    found = rows.select("key", "node").join(known, "node", "left")
+    smallest = found.where("component is not null").groupBy("component").agg(F.min("key").alias("smallest"))
+    return (found.join(smallest, "component", "left")
+            .select("key", "node", F.coalesce("component", "node").alias("group"),
+                    F.coalesce(F.col("links") + F.col("members") - 1, F.col("members") - 1, F.lit(0)).alias("n_links"),
+                    F.coalesce("smallest", "key").alias("component_id")))

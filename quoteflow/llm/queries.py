@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteflow.llm import embedding_join
 from quoteflow.llm import jaccard_join
 from quoteflow.llm import license_scan
+from quoteflow.llm import packing
+from quoteflow.llm import personal_data as pii
 from quoteflow.llm import quality_rules
+from quoteflow.llm import url_filter
+from quoteflow.llm import warc
 from quoteflow.session import new_work_dir
 
 
@@ -32,3 +39,43 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's near-duplicate group and number of links; one of a group is kept."""
     joined = jaccard_join.join(table(spark, folder, "documents"), new_work_dir(spark, "similar-documents"))
     return joined.select("doc_id", "n_links", "component_id", F.expr("doc_id <=> component_id").alias("kept"))
+
+
+#: Which parts of the web to take pages from; longer rules decide over shorter ones.
+URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
+             ("com/fr/", "allow"), ("com/de/", "block")]
+
+
+def page_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Host and path of every page's URL and whether the rules allow it."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return url_filter.judge(table(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages into WARC archives, read these back and describe each record's payload."""
+    pages = table(spark, folder, "pages").select(
+        F.col("page_id").alias("record_id"), F.col("url").alias("uri"), F.encode("html", "UTF-8").alias("payload"))
+    work = new_work_dir(spark, "archives")
+    records = warc.read(warc.write(pages, work), work)
+    return records.select(F.col("record_id").alias("page_id"),
+                          F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
+                          "payload_digest", "record_type", "refers_to")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens, cut and packed into training sequences of at most 1024."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack_documents(table(spark, folder, "documents"), tokenizer)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses, card and phone numbers and secrets in every document."""
+    docs = table(spark, folder, "documents")
+    return pii.find(docs, pii.fit(docs))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's near-duplicate group and number of links; one of a group is kept."""
+    joined = embedding_join.join(table(spark, folder, "embeddings"), new_work_dir(spark, "similar-vectors"))
+    return joined.select("vec_id", "n_links", "component_id", F.expr("vec_id <=> component_id").alias("kept"))
