@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from quoteflow.llm import embedding_join
 from quoteflow.llm import jaccard_join
+from quoteflow.llm import language_scores as ngram_scores
 from quoteflow.llm import license_scan
 from quoteflow.llm import packing
 from quoteflow.llm import personal_data as pii
+from quoteflow.llm import piece_encoding
 from quoteflow.llm import quality_rules
 from quoteflow.llm import url_filter
 from quoteflow.llm import warc
@@ -79,3 +81,18 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's near-duplicate group and number of links; one of a group is kept."""
     joined = embedding_join.join(table(spark, folder, "embeddings"), new_work_dir(spark, "similar-vectors"))
     return joined.select("vec_id", "n_links", "component_id", F.expr("vec_id <=> component_id").alias("kept"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document's words are, by the n-gram counts of all other documents."""
+    return ngram_scores.score(table(spark, folder, "documents"), new_work_dir(spark, "language-scores"))
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as pieces of a 32,000-piece model, and whether these give its text back."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document"), "text")
+    decoded = piece_encoding.decode_documents(piece_encoding.encode_documents(keyed, model, "document"), model)
+    return decoded.select("document.doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids",
+                          (F.xxhash64("text") == F.col("document.text_hash")).alias("restored"))
