@@ -67,8 +67,9 @@ def run_ticks(signals: DataFrame) -> DataFrame:
 def match_fills(signals: DataFrame, snapshots: DataFrame) -> DataFrame:
     """One-share orders of every signal row that fill on the run's next tick.
 
-    A buy fills when its limit is above the next tick's price, a sell when
-    below, and only in hours 9-15.  Cash flow includes the fee.
+    The symbol needs a snapshot at that tick, not a signal.  A buy fills when
+    its limit is above the snapshot's price, a sell when below, and only in
+    hours 9-15.  Cash flow includes the fee.
     """
     limits = limit_prices(signals, snapshots)
     ticks = run_ticks(dedupe_signals(signals)).select("run_id", "tick_dt", "next_tick_dt")
@@ -78,9 +79,9 @@ def match_fills(signals: DataFrame, snapshots: DataFrame) -> DataFrame:
             F.struct(F.lit("buy").alias("side"), F.col("buy_limit").alias("limit_price")),
             F.struct(F.lit("sell").alias("side"), F.col("sell_limit").alias("limit_price")),
         )).alias("o")).select("*", "o.*").drop("o").filter(F.col("limit_price").isNotNull())
-    nxt = limits.select("run_id", F.col("tick_dt").alias("next_tick_dt"), "comp_code",
-                        F.col("price").alias("next_price"))
-    filled = orders.join(nxt, ["run_id", "next_tick_dt", "comp_code"]).filter(
+    nxt = snapshots.select(F.col("tick_dt").alias("next_tick_dt"), "comp_code",
+                           F.col("price").alias("next_price"))
+    filled = orders.join(nxt, ["next_tick_dt", "comp_code"]).filter(
         F.hour("next_tick_dt").between(9, 15)
         & (((F.col("side") == "buy") & (F.col("limit_price") > F.col("next_price")))
            | ((F.col("side") == "sell") & (F.col("limit_price") < F.col("next_price")))))

@@ -34,12 +34,13 @@ def parse_raw(raw: DataFrame) -> DataFrame:
     quote_dt = ps.parse_quote_time(F.col("Time_Date"))
     captured = ps.capture_stamp(F.col("source_file"))
     code = F.upper(F.col("Code"))
-    parsed = raw.select(*RAW_COLUMNS, id_text.alias("_id"), code.alias("_code"),
+    row = F.expr("try_add(try_cast(_id AS BIGINT), 1L)")
+    parsed = raw.withColumn("_id", id_text).select(*RAW_COLUMNS, "_id", row.alias("_row"), code.alias("_code"),
                         low_high.alias("_lh"), low.alias("_low"), high.alias("_high"),
                         price.alias("_price"), quote_dt.alias("_qdt"),
                         captured.alias("_cap"))
     checks = [
-        ("bad_id", ~F.coalesce(F.col("_id").rlike(INTEGER), F.lit(False))),
+        ("bad_id", ~F.coalesce(F.col("_id").rlike(INTEGER), F.lit(False)) | F.col("_row").isNull()),
         ("bad_code", F.col("_code").isNull() | (F.length("_code") > MAX_CODE_LENGTH)),
         ("bad_low_high", F.col("Low_High").isNull() | (F.size("_lh") != 2)
          | F.col("_low").isNull() | F.col("_high").isNull()),
@@ -59,7 +60,7 @@ def clean_quotes(parsed: DataFrame) -> DataFrame:
     """Typed quotes of the rows that pass every check."""
     ok = parsed.filter(F.col("error_message").isNull())
     return ok.select(
-        (F.col("_id").cast("long") + 1).alias("row_id"),
+        F.col("_row").alias("row_id"),
         F.col("_qdt").alias("quote_dt"), F.col("_code").alias("comp_code"),
         F.col("_price").alias("price"), F.col("_low").alias("low_price"),
         F.col("_high").alias("high_price"), "source_file",
@@ -122,7 +123,8 @@ n AS (
   FROM t),
 r AS (
   SELECT *,
-    CASE WHEN NOT coalesce(regexp_full_match(id_t, '[+-]?[0-9]+'), false) THEN 'bad_id'
+    CASE WHEN NOT coalesce(regexp_full_match(id_t, '[+-]?[0-9]+'), false)
+           OR coalesce(TRY_CAST(id_t AS BIGINT), 9223372036854775807) = 9223372036854775807 THEN 'bad_id'
          WHEN code_u IS NULL OR length(code_u) > 10 THEN 'bad_code'
          WHEN lh IS NULL OR len(lh) <> 2 OR low IS NULL OR high IS NULL THEN 'bad_low_high'
          WHEN qdt IS NULL THEN 'bad_time'

@@ -16,9 +16,9 @@ from quoteflow.functions import parsing as ps
 from quoteflow.schemas import RAW_COLUMNS
 
 QUOTE_TABLE_MARKER = "Latest Price"
-# The first table whose text contains the marker, without crossing a table end.
-QUOTE_TABLE = (r"(?s)<table\b[^>]*>((?:(?!</table>).)*?" + QUOTE_TABLE_MARKER
-               + r"(?:(?!</table>).)*)</table>")
+# The first table with the marker between the tags of its header, without crossing their ends.
+QUOTE_TABLE = (r"(?s)<table\b[^>]*>((?:(?!</table>).)*?<thead\b[^>]*>(?:(?!</thead>|</table>).)*?"
+               + QUOTE_TABLE_MARKER + r"(?:(?!</table>).)*)</table>")
 
 
 def normalize_header(text):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.functions.clock import hour_tick, round_cents
+from quoteflow.operators.ranks import with_rank
 
 
 def tick_numbers(tick_dts: DataFrame) -> DataFrame:
@@ -43,22 +44,23 @@ def snapshot_features(features: DataFrame) -> DataFrame:
 
 
 def replay_order(features: DataFrame) -> DataFrame:
-    """Every feature key in time order with a global ordinal.
+    """Every feature key in time order with a global ordinal from 1."""
+    ranked = with_rank(features.select("quote_dt", "comp_code"), "quote_dt", "comp_code", column="ordinal")
+    return ranked.select("ordinal", "comp_code", "quote_dt")
 
-    The ordinal is built without a single-partition window: rows are
-    numbered within each day, and each day is offset by the row counts of
-    the days before it (a table with one row per day).
+
+def fixed_bucket_snapshots(features: DataFrame, rows_per_tick: int = 500) -> DataFrame:
+    """Snapshots by row count: every so many feature rows in time order form a tick.
+
+    A symbol's newest row in the tick stands for it.  A tick ends after its rows
+    however few symbols it holds; the last may be shorter.
     """
-    keys = features.select("comp_code", "quote_dt", F.to_date("quote_dt").alias("_day"))
-    w = Window.partitionBy("_day").orderBy("quote_dt", "comp_code")
-    in_day = keys.withColumn("_n", F.row_number().over(w))
-    days = keys.groupBy("_day").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = days.withColumn(
-        "_offset", F.coalesce(F.sum("_rows").over(
-            Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (in_day.join(F.broadcast(offsets.select("_day", "_offset")), "_day")
-            .select((F.col("_n") + F.col("_offset")).cast("long").alias("ordinal"),
-                    "comp_code", "quote_dt"))
+    rows = with_rank(features.select("quote_dt", "comp_code", "price", "scale"), "quote_dt", "comp_code")
+    rows = rows.withColumn("tick", F.ceil(F.col("rank") / rows_per_tick).cast("long"))
+    ends = rows.groupBy("tick").agg(F.max("quote_dt").alias("tick_end_dt"))
+    latest = rows.groupBy("tick", "comp_code").agg(F.max(F.struct("quote_dt", "rank", "price", "scale")).alias("s"))
+    return latest.join(ends, "tick").select("tick", "tick_end_dt", "comp_code", "s.quote_dt", "s.price", "s.scale",
+                                            (F.col("s.price") * F.col("s.scale")).alias("adj_price"))
 
 
 def adjacent_returns(snapshots: DataFrame) -> DataFrame:

@@ -104,7 +104,10 @@ def price_returns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fit_return_bins(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rt.fit_return_bins(price_returns(spark, base_dir))
+    """Bin edges per target, stored for the jobs that label returns with them."""
+    edges = f"{new_work_dir(spark, 'return-bins')}/edges"
+    rt.fit_return_bins(price_returns(spark, base_dir)).write.parquet(edges)
+    return spark.read.parquet(edges)
 
 
 def mean_return(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -112,16 +115,16 @@ def mean_return(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def encode_bins(spark: SparkSession, base_dir: str) -> DataFrame:
-    returns = price_returns(spark, base_dir)
+    returns = rt.price_returns(_features_once(spark, base_dir))
     return rt.encode_bins(returns, rt.fit_return_bins(returns))
 
 
 def history_window(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rt.history_window(build_features(spark, base_dir))
+    return rt.history_window(_features_once(spark, base_dir))
 
 
 def active_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rt.active_history(build_features(spark, base_dir)).select(
+    return rt.active_history(_features_once(spark, base_dir)).select(
         "comp_code", "quote_dt", "price", "scale")
 
 
@@ -133,6 +136,11 @@ def symbol_universe(spark: SparkSession, base_dir: str) -> DataFrame:
     return rt.symbol_universe(build_features(spark, base_dir))
 
 
+def daily_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily open, high, low, close and return of every symbol."""
+    return rt.daily_bars(adjusted_prices(spark, base_dir))
+
+
 def cumulative_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     return rt.cumulative_growth(price_returns(spark, base_dir))
 
@@ -140,7 +148,12 @@ def cumulative_growth(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def market_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sn.market_snapshots(build_features(spark, base_dir))
+    return sn.market_snapshots(_features_once(spark, base_dir))
+
+
+def fixed_bucket_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Snapshots of every 500 feature rows in time order."""
+    return sn.fixed_bucket_snapshots(build_features(spark, base_dir))
 
 
 def replay_order(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -196,7 +209,7 @@ def apply_renames(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def attach_holding_age(spark: SparkSession, base_dir: str) -> DataFrame:
     signals = bt.dedupe_signals(tb.strategy_signals(spark, base_dir))
-    features = build_features(spark, base_dir)
+    features = _features_once(spark, base_dir)
     snaps = sn.snapshot_features(features)
     vectors = (signals.select("run_id", "tick_dt", "comp_code")
                .join(snaps, ["tick_dt", "comp_code"])
@@ -324,14 +337,30 @@ def pack_values(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.select("comp_code", "quote_dt", st.packed_values(rows).alias("vals2"))
 
 
+def _copy_store(spark: SparkSession, base_dir: str, out: str) -> None:
+    """The stored items by date and the process log under ``out``, for jobs that change them."""
+    items = tb.feature_store(spark, base_dir).dropDuplicates(["comp_code", "quote_dt"])
+    layers.write_partitioned(items.withColumn("date", F.date_format("quote_dt", "yyyyMMdd")), f"{out}/store")
+    tb.process_log(spark, base_dir).write.parquet(f"{out}/process_log")
+
+
 def upsert_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    new = st.pack_items(build_features(spark, base_dir))
-    return st.merge_items(tb.feature_store(spark, base_dir), new)
+    """The feature store after new rows are merged into the dates they touch."""
+    out = new_work_dir(spark, "upsert")
+    _copy_store(spark, base_dir, out)
+    jobs.upsert_store(st.pack_items(_features_once(spark, base_dir)), f"{out}/store", f"{out}/staging")
+    return jobs.read_store(spark, f"{out}/store")
 
 
 def lookup_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return st.lookup_features(tb.feature_store(spark, base_dir),
-                              tb.legacy_feature_docs(spark, base_dir))
+    """Every stored item or the legacy document that replaces it, which is written back."""
+    out = new_work_dir(spark, "lookup")
+    _copy_store(spark, base_dir, out)
+    st.lookup_features(jobs.read_store(spark, f"{out}/store"),
+                       tb.legacy_feature_docs(spark, base_dir)).write.parquet(f"{out}/resolved")
+    resolved = spark.read.parquet(f"{out}/resolved")
+    jobs.upsert_store(resolved.where("origin = 'legacy'").drop("origin"), f"{out}/store", f"{out}/staging")
+    return resolved
 
 
 def feature_json_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -342,13 +371,10 @@ def feature_json_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """The feature rows of quote files not yet logged, each symbol continuing
-    from its newest stored item."""
-    quotes = tb.quotes(spark, base_dir)
-    logged = tb.process_log(spark, base_dir).select(F.col("obj_key").alias("source_file"))
-    pending = quotes.join(logged, "source_file", "left_anti")
-    state = st.seed_features(st.latest_items(tb.feature_store(spark, base_dir))).filter(
-        F.col("price").isNotNull())
-    return fe.build_features(pending, state=state)
+    from its newest stored item; they are stored and their files logged."""
+    out = new_work_dir(spark, "ingest")
+    _copy_store(spark, base_dir, out)
+    return jobs.ingest_files(tb.quotes(spark, base_dir), f"{out}/store", f"{out}/process_log", out, "ingest")
 
 
 def rebuild_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -361,7 +387,7 @@ def rebuild_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def price_change_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
-    features = build_features(spark, base_dir)
+    features = _features_once(spark, base_dir)
     returns = rt.price_returns(features)
     encoded = rt.encode_bins(returns, rt.fit_return_bins(returns))
     return md.price_change_dataset(features, encoded, fe.input_vector(features))

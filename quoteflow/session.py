@@ -44,12 +44,14 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Only when the session names none (a local test run) is a fresh local
-    folder taken; the setting itself is fixed at startup, so the folder is
-    given to the SparkContext directly.
+    Only a local session may name none: a fresh local folder is then taken.
+    The setting itself is fixed at startup, so the folder is given to the
+    SparkContext directly.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="quoteflow-ckpt-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
@@ -57,9 +59,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder for one run of one job, under the checkpoint root."""
-    root = checkpoint_root(spark)
-    path = os.path.join(root, "quoteflow", f"{purpose}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new folder for one run of one job, under the checkpoint root; the first write makes it."""
+    return os.path.join(checkpoint_root(spark), "quoteflow", f"{purpose}-{uuid.uuid4().hex[:12]}")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-import duckdb
 import pytest
 
 from quoteflow.session import build_session, checkpoint_root
@@ -32,13 +31,3 @@ def small():
 @pytest.fixture(scope="session")
 def medium():
     return data_dir("sf0.01")
-
-
-def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with every table of a folder as a view under its name."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in os.listdir(base_dir):
-        if name.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{base_dir}/{name}')")
-    return con

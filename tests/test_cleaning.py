@@ -8,7 +8,7 @@ from html.parser import HTMLParser
 
 import pandas as pd
 from compare import assert_same_rows
-from conftest import duck
+from duck_tables import duck
 
 from quoteflow.functions import parsing as ps
 from quoteflow.operators import cleaning as cl

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from compare import assert_same_rows
-from conftest import duck
+from duck_tables import duck
 from pyspark.sql import functions as F
 
 from quoteflow.functions import clock

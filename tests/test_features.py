@@ -8,7 +8,7 @@ import brute
 import pandas as pd
 import pytest
 from compare import assert_same_rows
-from conftest import duck
+from duck_tables import duck
 
 from quoteflow.operators import features as fe
 from quoteflow.operators import prepare as pr

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from compare import assert_same_rows
-from conftest import duck
+from duck_tables import duck
 
 from quoteflow.operators import monitoring as mo
 from quoteflow.plans import runs
