@@ -37,6 +37,7 @@ from pyspark.sql import types as T
 
 from quoteflow.operators.prepare import (ARRIVAL_ORDER, PREPARED_QUOTES_SQL, TIME_ORDER,
                                          prepare_quotes, session_flags)
+from quoteflow.operators.split_scan import CHUNK_ROWS, crowded_symbols, scan_in_chunks
 from quoteflow.schemas import (ARRAY10, ARRAY_COLUMNS, FEATURE_COLUMNS, FLAG_COLUMNS,
                                LATE_MINUTES, MOVE_THRESHOLDS, PERIODS)
 
@@ -333,9 +334,12 @@ def _finish(scanned: DataFrame) -> DataFrame:
 
 
 def build_features(quotes: DataFrame, state: DataFrame | None = None,
-                   late_minutes: int = LATE_MINUTES) -> DataFrame:
+                   late_minutes: int = LATE_MINUTES, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Feature row per (comp_code, quote_dt) in one pass over arrival order.
 
+    A symbol with more than ``chunk_rows`` quotes is scanned in chunks, each a
+    task's work.
+
     ``state`` optionally gives each symbol's starting state as feature rows
     (the columns of this function's output); its ``quote_dt`` counts as the
     symbol's newest time.  Only newly emitted rows are returned.
@@ -349,7 +353,13 @@ def build_features(quotes: DataFrame, state: DataFrame | None = None,
             F.lit(1).alias("is_seed"),
             state_text(F.col("scale"), *[F.col(c) for c in ARRAY_COLUMNS]).alias("s_state"))
         rows = rows.unionByName(seeds)
-    return _finish(keyed_scan(rows, "arrival", late_minutes))
+    scan = lambda part: keyed_scan(part, "arrival", late_minutes)
+    crowded = crowded_symbols(rows, chunk_rows)
+    if crowded.isEmpty():
+        return _finish(scan(rows))
+    crowded = F.broadcast(crowded)
+    chunked = scan_in_chunks(rows.join(crowded, "comp_code", "left_semi"), ARRIVAL_ORDER, scan, chunk_rows)
+    return _finish(scan(rows.join(crowded, "comp_code", "left_anti")).unionByName(chunked))
 
 
 def time_ordered_features(quotes: DataFrame) -> DataFrame:

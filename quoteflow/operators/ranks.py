@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.session import checkpoint_root
@@ -11,7 +11,7 @@ from quoteflow.session import checkpoint_root
 ROW_BITS = 33
 
 
-def with_rank(rows: DataFrame, *order: str, column: str = "rank") -> DataFrame:
+def with_rank(rows: DataFrame, *order: str | Column, column: str = "rank") -> DataFrame:
     """All rows with their place, from 1, in the order of some columns.
 
     The rows are range-partitioned and sorted, and numbered in their partition.  Each
