@@ -26,6 +26,7 @@ from quoteflow.operators import models as md
 from quoteflow.plans import jobs
 from quoteflow.plans import training as tr
 from quoteflow.session import checkpoint_root, new_work_dir
+from quoteflow.sources import csv_layers
 from quoteflow.sources import layers
 from quoteflow.sources import tables as tb
 
@@ -286,6 +287,12 @@ def capture_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
         "path", "m.stamp_at", "m.date", "m.page")
 
 
+def scan_quotes_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of the layers' CSV copies, and whether the Parquet tables hold them."""
+    rows = csv_layers.read_files(tb.read_table(spark, base_dir, "csv_files"))
+    return csv_layers.check_files(rows, tb.quotes(spark, base_dir), tb.raw_quotes(spark, base_dir))
+
+
 def register_layer(spark: SparkSession, base_dir: str) -> DataFrame:
     """The layers' tables and date partitions, discovered from the object
     listing and exposed as the view ``quote_layers``."""
