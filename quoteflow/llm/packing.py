@@ -27,7 +27,9 @@ from pyspark.sql import types as T
 from quoteflow.llm import tokens as tk
 
 #: Examples considered together.
-POOL = 2048
+POOL = 1024
+#: Segments asked for by an example that has its place: more than any limit.
+PLACED = 1 << 40
 #: Characters tokenized together.
 POOL_CHARS = 4_000_000
 
@@ -40,27 +42,30 @@ def fill(demands: np.ndarray, limits: np.ndarray, cut: bool = False) -> tuple[li
     ``demands`` has a row of tokens, segments and loss tokens per example, none above the
     limits.  With ``cut``, an example may be cut; all its tokens but the last bear loss.
     """
-    left, start = demands.astype(float), np.zeros(len(demands), np.int64)
-    open_rows = np.ones(len(demands), dtype=bool)
+    shares = np.ascontiguousarray((demands / limits).T)
+    left = np.ascontiguousarray(demands.T)
+    start, waiting = np.zeros(len(demands), np.int64), len(demands)
     sequences: list[list[Piece]] = []
-    room, sequence = limits.astype(float), []
-    while open_rows.any():
-        fits = open_rows & (left <= room).all(axis=1)
-        if fits.any():
-            best = int(np.argmax(np.where(fits, (left / limits) @ (room / limits), -1.0)))
-            end = start[best] + int(left[best, 0])
-            open_rows[best] = False
-            sequence.append((best, int(start[best]), int(end)))
-            room = room - left[best]
+    room, sequence = limits.astype(np.int64), []
+    while waiting:
+        fits = (left[0] <= room[0]) & (left[1] <= room[1]) & (left[2] <= room[2])
+        best = int(np.argmax(np.where(fits, (room / limits) @ shares, -1.0)))
+        if fits[best]:
+            sequence.append((best, int(start[best]), int(start[best] + left[0, best])))
+            room = room - left[:, best]
+            left[1, best] = PLACED
+            left[0, best] = 0
+            waiting -= 1
             continue
         head = int(min(room[0], room[2])) if cut and room[1] >= 1 else 0
         if head:
-            best = int(np.argmax(np.where(open_rows, left[:, 0], -1.0)))
+            best = int(np.argmax(left[0]))
             sequence.append((best, int(start[best]), int(start[best]) + head))
             start[best] += head
-            left[best] -= (head, 0, head)
+            left[:, best] -= (head, 0, head)
+            shares[:, best] = left[:, best] / limits
         sequences.append(sequence)
-        room, sequence = limits.astype(float), []
+        room, sequence = limits.astype(np.int64), []
     if sequence and room[0] == 0:
         sequences.append(sequence)
         sequence = []

@@ -1,58 +1,45 @@
-"""Token ids of whole texts, with a cache of words.
+"""Token ids of whole texts for a byte-level BPE vocabulary.
 
-Byte-level BPE never joins a blank to what stands before it when a visible character
-follows the blank.  Texts are therefore cut at their blanks, and each different word is
-encoded once.  Texts in which a blank is followed by more white space or by nothing are
-encoded whole.
+The vocabulary comes from a tokenizer's JSON file.  Where merges are ranked by the ids they
+make, as in this kind of vocabulary, ids depend on the ranked byte strings alone, and the
+fast encoder for those gives the same ids as the file's own tokenizer.  Names of special
+tokens in a text are ordinary text.
 """
 
 from __future__ import annotations
 
 import functools
-import os
+import json
 from array import array
+from pathlib import Path
 
-#: Words remembered by a process, about 200 bytes each.
-CACHED_WORDS = 1_000_000
+import tiktoken
 
+#: How byte-level BPE cuts texts before merging.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-@functools.cache
-def _tokenizer(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # the names of special tokens are ordinary text
-    return tokenizer
+def _byte_of_sign() -> dict[str, int]:
+    """The sign by which the file writes each byte: itself if visible, else one from 256 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
 
 
 @functools.cache
-def _known_words(path: str, after: str) -> dict[str, bytes | None]:
-    return {}
-
-
-def _learn(words: set[str], path: str, after: str) -> dict[str, bytes | None]:
-    """The ids of the words as they stand after ``after``; None where a blank isn't a border."""
-    known = _known_words(path, after)
-    if len(known) > CACHED_WORDS:
-        known.clear()
-    new = list(words - known.keys())
-    encoded = _tokenizer(path).encode_batch_fast([after + word for word in new], add_special_tokens=False)
-    for word, found in zip(new, encoded, strict=True):
-        border = not after or (word and not word[0].isspace())
-        known[word] = array("I", found.ids).tobytes() if border else None
-    return known
+def encoding(path: str) -> tiktoken.Encoding:
+    """The encoder of a tokenizer file; ValueError if it cuts or merges in another way."""
+    file = json.loads(Path(path).read_text(encoding="utf-8"))
+    cut, vocabulary = file["pre_tokenizer"], file["model"]["vocab"]
+    merged = [vocabulary["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in file["model"]["merges"]]
+    if cut["type"] != "ByteLevel" or cut["add_prefix_space"] or file["normalizer"] or merged != sorted(merged):
+        raise ValueError(f"{path} isn't a plain byte-level BPE tokenizer")
+    signs, special = _byte_of_sign(), {token["content"] for token in file["added_tokens"]}
+    ranks = {bytes(signs[sign] for sign in token): i for token, i in vocabulary.items() if token not in special}
+    return tiktoken.Encoding(Path(path).stem, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def encode(texts: list[str], path: str) -> list[bytes]:
-    """Ids of each text as unsigned 32-bit numbers; ``path`` is a tokenizer's JSON file."""
-    split = [text.split(" ") for text in texts]
-    first = _learn({words[0] for words in split}, path, "")
-    rest = _learn({word for words in split for word in words[1:]}, path, " ")
-    encoded = []
-    for text, words in zip(texts, split, strict=True):
-        try:
-            encoded.append(b"".join([first[words[0]], *map(rest.__getitem__, words[1:])]))
-        except TypeError:  # a word without a border before it
-            encoded.append(array("I", _tokenizer(path).encode(text, add_special_tokens=False).ids).tobytes())
-    return encoded
+    """Ids of each text as unsigned 32-bit numbers."""
+    encode_text = encoding(path).encode_ordinary
+    return [array("I", encode_text(text)).tobytes() for text in texts]
