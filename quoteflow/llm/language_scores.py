@@ -28,9 +28,13 @@ from quoteflow.llm import word_hashes as wh
 
 ORDER = 3
 DISCOUNT = 0.4
-CHUNK_WORDS = 2_000_000
-#: Bytes of a hash that are sent besides the number of its partition.
-SENT_BYTES = 5
+CHUNK_WORDS = 1_000_000
+#: Bits of a hash that are sent, as steps from one to the next, besides the number of its partition.
+#: There are at least as many partitions as chunks, so at any size no more than about one n-gram in
+#: 40,000 shares its count with another.
+SENT_BITS = 36
+#: The count table has at least two to this power of partitions.
+LEAST_BITS = 6
 
 
 def _squeeze(numbers: np.ndarray) -> bytes:
@@ -83,32 +87,33 @@ def chunks(docs: DataFrame, key: str, text: str) -> DataFrame:
     return docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).mapInArrow(gather, schema)
 
 
-def _ngrams(row: dict) -> list[tuple[np.ndarray, np.ndarray]]:
+def _ngrams(row: dict) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each order, the words at which an n-gram within one document ends, and its hash."""
     lengths = np.array(row["lengths"], np.int64)
     words = np.frombuffer(row["words"], np.uint64)[_unsqueeze(row["numbers"], int(lengths.sum()), np.uint32)]
-    document = np.repeat(np.arange(len(lengths)), lengths)
-    found = []
+    document = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
     for size in range(1, ORDER + 1):
         at = wh.whole_windows(document, size)
-        found.append((at + size - 1, wh.window_hashes(words, size)[at] + np.uint64(size)))
-    return found
+        yield at + size - 1, wh.window_hashes(words, size)[at] + np.uint64(size)
 
 
 def _requests(bits: int):
-    """The chunk's different n-grams with their counts, one row per partition of hashes."""
+    """The chunk's different n-grams with their counts, one row per order and partition of hashes."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                hashes, times = np.unique(np.concatenate([h for _, h in _ngrams(row)]), return_counts=True)
-                bounds = np.searchsorted(hashes, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)).tolist() + [len(hashes)]
-                sent = np.ascontiguousarray((hashes << np.uint64(bits)) >> np.uint64(64 - 8 * SENT_BYTES)).view(np.uint8).reshape(-1, 8)[:, :SENT_BYTES]
-                filled = [part for part in range(1 << bits) if bounds[part] < bounds[part + 1]]
-                for some in (filled[i:i + 16] for i in range(0, len(filled), 16)):
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                for order, (_, hashes) in enumerate(_ngrams(row)):
+                    hashes, times = np.unique(hashes, return_counts=True)
+                    bounds = np.searchsorted(hashes, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)).tolist() + [len(hashes)]
+                    sent = (hashes << np.uint64(bits)) >> np.uint64(64 - SENT_BITS)
+                    filled = [part for part in range(1 << bits) if bounds[part] < bounds[part + 1]]
+                    slices = [slice(bounds[part], bounds[part + 1]) for part in filled]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(some, pa.int64()), pa.array([row["chunk"]] * len(some)),
-                         pa.array([sent[bounds[p]:bounds[p + 1]].tobytes() for p in some], pa.binary()),
-                         pa.array([_squeeze(times[bounds[p]:bounds[p + 1]]) for p in some], pa.binary())], ["part", "chunk", "hashes", "times"])
+                        [pa.array([(order << bits) + part for part in filled], pa.int64()), pa.array([row["chunk"]] * len(filled), pa.string()),
+                         pa.array([own.stop - own.start for own in slices], pa.int64()),
+                         pa.array([_squeeze(np.diff(sent[own], prepend=np.uint64(0))) for own in slices], pa.binary()),
+                         pa.array([_squeeze(times[own]) for own in slices], pa.binary())], ["part", "chunk", "size", "steps", "times"])
 
     return ask
 
@@ -116,11 +121,10 @@ def _requests(bits: int):
 def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum each partition of the count table and answer its chunks; rows come ordered by part."""
     def answer(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
-        sizes = [len(row[2]) // SENT_BYTES for row in rows]
-        packed = np.zeros((sum(sizes), 8), np.uint8)
-        packed[:, :SENT_BYTES] = np.frombuffer(b"".join(row[2] for row in rows), np.uint8).reshape(-1, SENT_BYTES)
-        _, place = np.unique(packed.view(np.uint64).ravel(), return_inverse=True)
-        times = np.concatenate([_unsqueeze(row[3], size, np.int64) for row, size in zip(rows, sizes, strict=True)])
+        sizes = [row[2] for row in rows]
+        hashes = np.concatenate([np.cumsum(_unsqueeze(row[3], row[2], np.uint64)) for row in rows])
+        times = np.concatenate([_unsqueeze(row[4], row[2], np.int64) for row in rows])
+        _, place = np.unique(hashes, return_inverse=True)
         total = np.zeros(int(place.max()) + 1, np.int64)
         np.add.at(total, place, times)
         for row, own in zip(rows, np.split(total[place], np.cumsum(sizes)[:-1]), strict=True):
@@ -128,7 +132,7 @@ def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     held: list[tuple] = []
     for batch in batches:
-        for row in zip(*(batch[name].to_pylist() for name in ("part", "chunk", "hashes", "times")), strict=True):
+        for row in zip(*(batch[name].to_pylist() for name in ("part", "chunk", "size", "steps", "times")), strict=True):
             if held and held[0][0] != row[0]:
                 yield from answer(held)
                 held = []
@@ -141,16 +145,14 @@ def document_scores(row: dict, totals: np.ndarray, corpus_words: int) -> np.ndar
     """Sum of the logarithms of each document's word scores, by the counts of all others."""
     lengths = np.array(row["lengths"], np.int64)
     document = np.repeat(np.arange(len(lengths)), lengths)
-    ngrams = _ngrams(row)
-    different = np.unique(np.concatenate([hashes for _, hashes in ngrams]))
-    elsewhere = []
-    for ends, hashes in ngrams:
-        place = np.searchsorted(different, hashes)
-        own = document[ends] * len(different) + place
-        _, back, times = np.unique(own, return_inverse=True, return_counts=True)
+    elsewhere, used = [], 0
+    for ends, hashes in _ngrams(row):
+        different, place = np.unique(hashes, return_inverse=True)
+        _, back, times = np.unique(document[ends] * len(different) + place, return_inverse=True, return_counts=True)
         counts = np.zeros(len(document), np.int64)
-        counts[ends] = totals[place] - times[back]
+        counts[ends] = totals[used:used + len(different)][place] - times[back]
         elsewhere.append(counts)
+        used += len(different)
     others = (corpus_words - lengths)[document]
     with np.errstate(divide="ignore", invalid="ignore"):
         score = np.log(np.maximum(elsewhere[0], DISCOUNT) / others) + (ORDER - 1) * np.log(DISCOUNT)
@@ -170,8 +172,8 @@ def score(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "text")
     chunks(docs, key, text).write.parquet(f"{folder}/chunks")
     held = spark.read.parquet(f"{folder}/chunks")
     size = held.agg(F.count("*").alias("chunks"), F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b)).alias("words")).first()
-    corpus_words, bits = size["words"] or 0, max(1, (size["chunks"] - 1).bit_length())
-    totals = (held.mapInArrow(_requests(bits), "part long, chunk string, hashes binary, times binary")
+    corpus_words, bits = size["words"] or 0, max(LEAST_BITS, (size["chunks"] - 1).bit_length())
+    totals = (held.mapInArrow(_requests(bits), "part long, chunk string, size long, steps binary, times binary")
               .repartition(1 << bits, "part").sortWithinPartitions("part")
               .mapInArrow(_totals, "chunk string, part long, size long, totals binary"))
     parts = held.withColumn("part", F.lit(-1).cast("long")).unionByName(totals, allowMissingColumns=True)
