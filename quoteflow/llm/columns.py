@@ -17,3 +17,8 @@ def unused(table: DataFrame, name: str) -> str:
 def own(table: DataFrame) -> list[Column]:
     """The table's columns, whatever characters their names hold."""
     return [F.col("`" + name.replace("`", "``") + "`") for name in table.columns]
+
+
+def position(table: DataFrame, name: str) -> int:
+    """Where the column stands, whatever the case of its name."""
+    return [column.lower() for column in table.columns].index(name.lower())

@@ -278,10 +278,10 @@ def _joined(spans: list[Span]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
 
 
-def _found(batch: pa.RecordBatch, column: str, weights: np.ndarray) -> Iterator[tuple[int, list[str], list[list[Span]], list[list[Span]]]]:
+def _found(column: pa.Array, weights: np.ndarray) -> Iterator[tuple[int, list[str], list[list[Span]], list[list[Span]]]]:
     """Texts in small parts, with their pattern spans and all spans."""
-    for low in range(0, batch.num_rows, 256):
-        texts = [value or "" for value in batch[column].slice(low, 256).to_pylist()]
+    for low in range(0, len(column), 256):
+        texts = [value or "" for value in column.slice(low, 256).to_pylist()]
         base = [pattern_spans(own) for own in texts]
         yield low, texts, base, add_spans(texts, base, weights)
 
@@ -294,7 +294,7 @@ def find(docs: DataFrame, weights: np.ndarray, key: str = "doc_id", text: str =
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, texts, base, spans in _found(batch, "text", weights):
+            for low, texts, base, spans in _found(batch["text"], weights):
                 counts = [pa.array([sum(s[2] == kind for s in own) for own in base], pa.int64()) for kind in BASE_KINDS]
                 sums = [hashlib.sha256(_joined(own).encode()).hexdigest() for own in base]
                 yield pa.RecordBatch.from_arrays([batch["key"].slice(low, len(texts)), *counts, pa.array(sums),
@@ -305,7 +305,9 @@ def find(docs: DataFrame, weights: np.ndarray, key: str = "doc_id", text: str =
 
 def redact(docs: DataFrame, weights: np.ndarray, text: str = "text") -> DataFrame:
     """All rows and columns, every span in the text replaced by its kind, such as ``<EMAIL>``."""
-    helper = columns.unused(docs, "redacted")
+    place = columns.position(docs, text)
+    docs = docs.select([F.col(text).cast("string").alias(name) if i == place else column
+                        for i, (name, column) in enumerate(zip(docs.columns, columns.own(docs), strict=True))])
 
     def hide(own: str, spans: list[Span]) -> str:
         parts, at = [], 0
@@ -317,12 +319,10 @@ def redact(docs: DataFrame, weights: np.ndarray, text: str = "text") -> DataFram
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = batch.schema.names.index(helper)
-            hidden = [hide(own, found) for _, texts, _, spans in _found(batch, helper, weights) for own, found in zip(texts, spans, strict=True)]
-            hidden = [None if null else own for own, null in zip(hidden, batch[helper].is_null().to_pylist(), strict=True)]
-            yield batch.set_column(place, helper, pa.array(hidden, pa.string()))
-
-    marked = docs.withColumn(helper, F.col(text).cast("string"))
-    replaced = marked.mapInArrow(replace, marked.schema)
-    return replaced.select([F.col(helper).alias(text) if name == text else column
-                            for name, column in zip(docs.columns, columns.own(docs), strict=True)])
+            for low, texts, _, spans in _found(batch.column(place), weights):
+                part = batch.slice(low, len(texts))
+                hidden = [None if null else hide(own, found) for own, found, null in
+                          zip(texts, spans, part.column(place).is_null().to_pylist(), strict=True)]
+                yield part.set_column(place, batch.schema.names[place], pa.array(hidden, pa.string()))
+
+    return docs.mapInArrow(replace, docs.schema)

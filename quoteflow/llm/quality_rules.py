@@ -103,20 +103,18 @@ def with_counts(docs: DataFrame, text: str = "text", column: str = "text_counts"
     The struct column replaces one of its name.
     """
     docs = docs.drop(column)
-    helper = columns.unused(docs, "counted text")
+    place = columns.position(docs, text)
     fields = T.StructType([T.StructField(name, T.LongType()) for name in COUNTS])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [_block_counts(data, starts) for _, _, data, starts in wh.text_blocks(batch[helper])]
+            parts = [_block_counts(data, starts) for _, _, data, starts in wh.text_blocks(batch.column(place))]
             counts = np.vstack(parts) if parts else np.zeros((0, len(COUNTS)), np.int64)
             found = pa.StructArray.from_arrays([pa.array(counts[:, i]) for i in range(len(COUNTS))], COUNTS)
-            rest = [i for i, name in enumerate(batch.schema.names) if name != helper]
-            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in rest), found],
-                                             [*(batch.schema.names[i] for i in rest), column])
+            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, column])
 
     schema = T.StructType([*docs.schema.fields, T.StructField(column, fields)])
-    return docs.withColumn(helper, F.col(text).cast("string")).mapInArrow(count, schema)
+    return docs.mapInArrow(count, schema)
 
 
 def fixed_rejection(counts: str = "text_counts") -> Column:
