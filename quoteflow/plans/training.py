@@ -101,7 +101,7 @@ def backtest_models(signal_sets: dict[str, DataFrame], snapshots: DataFrame) ->
 def train_challenger(features: DataFrame, model_dir: str) -> DataFrame:
     """Fit a challenger on look-ahead labels and backtest it beside the
     incumbent (a model fitted on the older half of the training ticks) on the
-    same held-out ticks; returns the promotion verdict."""
+    same held-out ticks; returns the promotion decision."""
     challenger, hold = train_signal_model(features, os.path.join(model_dir, "dev"))
     mid = hold.agg(F.min("tick")).first()[0] // 2
     data = signal_data(features)
