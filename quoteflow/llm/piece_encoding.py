@@ -29,10 +29,10 @@ UNIT = re.compile(" +[^ ]*")
 #: A byte that stands in no text, between words; only 0xFF is larger.
 BORDER = 0xFE
 #: Words and pairs of pieces remembered by a process.
-CACHED_WORDS = 1_000_000
-CACHED_PAIRS = 4_000_000
+CACHED_WORDS = 300_000
+CACHED_PAIRS = 2_000_000
 #: Characters of new words indexed together.
-INDEX_CHARS = 1_000_000
+INDEX_CHARS = 200_000
 
 
 class Pieces:
