@@ -29,10 +29,6 @@ from quoteflow.llm import word_hashes as wh
 ORDER = 3
 DISCOUNT = 0.4
 CHUNK_WORDS = 1_000_000
-#: Bits of a hash that are sent, as steps from one to the next, besides the number of its partition.
-#: There are at least as many partitions as chunks, so at any size no more than about one n-gram in
-#: 40,000 shares its count with another.
-SENT_BITS = 36
 #: The count table has at least two to this power of partitions.
 LEAST_BITS = 6
 
@@ -98,7 +94,10 @@ def _ngrams(row: dict) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _requests(bits: int):
-    """The chunk's different n-grams with their counts, one row per order and partition of hashes."""
+    """The chunk's different n-grams with their counts, one row per order and partition of hashes.
+
+    Ascending hashes are sent whole, as steps from one to the next.
+    """
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
@@ -106,13 +105,12 @@ def _requests(bits: int):
                 for order, (_, hashes) in enumerate(_ngrams(row)):
                     hashes, times = np.unique(hashes, return_counts=True)
                     bounds = np.searchsorted(hashes, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)).tolist() + [len(hashes)]
-                    sent = (hashes << np.uint64(bits)) >> np.uint64(64 - SENT_BITS)
                     filled = [part for part in range(1 << bits) if bounds[part] < bounds[part + 1]]
                     slices = [slice(bounds[part], bounds[part + 1]) for part in filled]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([(order << bits) + part for part in filled], pa.int64()), pa.array([row["chunk"]] * len(filled), pa.string()),
                          pa.array([own.stop - own.start for own in slices], pa.int64()),
-                         pa.array([_squeeze(np.diff(sent[own], prepend=np.uint64(0))) for own in slices], pa.binary()),
+                         pa.array([_squeeze(np.diff(hashes[own], prepend=np.uint64(0))) for own in slices], pa.binary()),
                          pa.array([_squeeze(times[own]) for own in slices], pa.binary())], ["part", "chunk", "size", "steps", "times"])
 
     return ask
@@ -159,7 +157,8 @@ def document_scores(row: dict, totals: np.ndarray, corpus_words: int) -> np.ndar
         for size in range(2, ORDER + 1):
             before = np.concatenate([[1], elsewhere[size - 2][:-1]])
             longer = np.log(elsewhere[size - 1] / before) + (ORDER - size) * np.log(DISCOUNT)
-            score = np.where(elsewhere[size - 1] > 0, longer, score)
+            # An n-gram whose beginning is new is new itself: a count it has belongs to another of equal hash.
+            score = np.where((elsewhere[size - 1] > 0) & (before > 0), longer, score)
     return np.bincount(document, score, len(lengths))
 
 
