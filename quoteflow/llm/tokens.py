@@ -2,21 +2,27 @@
 
 The vocabulary comes from a tokenizer's JSON file.  Where merges are ranked by the ids they
 make, as in this kind of vocabulary, ids depend on the ranked byte strings alone, and the
-fast encoder for those gives the same ids as the file's own tokenizer.  Names of special
-tokens in a text are ordinary text.
+fast encoder for those gives the same ids as the file's own tokenizer.  It fails on very
+long runs of white space, so texts with these go to the file's own tokenizer.  Names of
+special tokens in a text are ordinary text.
 """
 
 from __future__ import annotations
 
 import functools
 import json
+import re
 from array import array
 from pathlib import Path
 
 import tiktoken
+from tokenizers import Tokenizer
 
 #: How byte-level BPE cuts texts before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White-space characters in a row that are left to the file's tokenizer; the fast encoder's
+#: stack overflows at about 1,000,000.
+LONG_BLANK = 500_000
 
 
 def _byte_of_sign() -> dict[str, int]:
@@ -39,7 +45,22 @@ def encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(Path(path).stem, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+@functools.cache
+def own_tokenizer(path: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
+def has_long_blank(text: str) -> bool:
+    return len(text) >= LONG_BLANK and re.search(rf"(?<!\s)\s{{{LONG_BLANK}}}", text) is not None
+
+
 def encode(texts: list[str], path: str) -> list[bytes]:
     """Ids of each text as unsigned 32-bit numbers."""
     encode_text = encoding(path).encode_ordinary
-    return [array("I", encode_text(text)).tobytes() for text in texts]
+
+    def ids(text: str) -> list[int]:
+        return own_tokenizer(path).encode(text, add_special_tokens=False).ids if has_long_blank(text) else encode_text(text)
+
+    return [array("I", ids(text)).tobytes() for text in texts]
