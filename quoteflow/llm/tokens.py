@@ -3,8 +3,8 @@
 The vocabulary comes from a tokenizer's JSON file.  Where merges are ranked by the ids they
 make, as in this kind of vocabulary, ids depend on the ranked byte strings alone, and the
 fast encoder for those gives the same ids as the file's own tokenizer.  It fails on very
-long runs of white space, so texts with these go to the file's own tokenizer.  Names of
-special tokens in a text are ordinary text.
+long runs of white space, so texts with these go to the file's own tokenizer, as do texts
+with the name of a special token, which becomes that token's one id.
 """
 
 from __future__ import annotations
@@ -40,16 +40,14 @@ def encoding(path: str) -> tiktoken.Encoding:
     merged = [vocabulary["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in file["model"]["merges"]]
     if cut["type"] != "ByteLevel" or cut["add_prefix_space"] or file["normalizer"] or merged != sorted(merged):
         raise ValueError(f"{path} isn't a plain byte-level BPE tokenizer")
-    signs, special = _byte_of_sign(), {token["content"] for token in file["added_tokens"]}
+    signs, special = _byte_of_sign(), {token["content"]: token["id"] for token in file["added_tokens"]}
     ranks = {bytes(signs[sign] for sign in token): i for token, i in vocabulary.items() if token not in special}
-    return tiktoken.Encoding(Path(path).stem, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(Path(path).stem, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 @functools.cache
 def own_tokenizer(path: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(path)
 
 
 def has_long_blank(text: str) -> bool:
@@ -58,9 +56,11 @@ def has_long_blank(text: str) -> bool:
 
 def encode(texts: list[str], path: str) -> list[bytes]:
     """Ids of each text as unsigned 32-bit numbers."""
-    encode_text = encoding(path).encode_ordinary
+    encode_text, names = encoding(path).encode_ordinary, encoding(path).special_tokens_set
 
     def ids(text: str) -> list[int]:
-        return own_tokenizer(path).encode(text, add_special_tokens=False).ids if has_long_blank(text) else encode_text(text)
+        if has_long_blank(text) or any(name in text for name in names):
+            return own_tokenizer(path).encode(text, add_special_tokens=False).ids
+        return encode_text(text)
 
     return [array("I", ids(text)).tobytes() for text in texts]
