@@ -12,9 +12,12 @@ from quoteflow.llm import jaccard_join
 from quoteflow.llm import language_scores as ngram_scores
 from quoteflow.llm import license_scan
 from quoteflow.llm import packing
+from quoteflow.llm import periodic_runs
 from quoteflow.llm import personal_data as pii
 from quoteflow.llm import piece_encoding
+from quoteflow.llm import prefix_trie
 from quoteflow.llm import quality_rules
+from quoteflow.llm import shared_passages
 from quoteflow.llm import url_filter
 from quoteflow.llm import warc
 from quoteflow.session import new_work_dir
@@ -96,3 +99,24 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     decoded = piece_encoding.decode_documents(piece_encoding.encode_documents(keyed, model, "document"), model)
     return decoded.select("document.doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids",
                           (F.xxhash64("text") == F.col("document.text_hash")).alias("restored"))
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one has too."""
+    removed = shared_passages.remove(table(spark, folder, "documents"), new_work_dir(spark, "shared-passages"))
+    return removed.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeating_texts(docs: DataFrame) -> DataFrame:
+    """How often each document falls into repeating itself, its longest such run and what is left without them."""
+    longest = F.expr("array_max(transform(runs, r -> struct(r.length as length, -r.start as start, -r.period as period)))")
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return periodic_runs.find(docs).withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.expr("-longest.start").alias("start"), "longest.length",
+        F.expr("-longest.period").alias("period"), F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def conversation_trie(turns: DataFrame, branches: DataFrame) -> DataFrame:
+    """What conversations share from their first turn on, and the tokens that storing it once saves."""
+    return prefix_trie.build(turns, branches, new_work_dir(turns.sparkSession, "conversation-trie"))
