@@ -28,7 +28,7 @@ BLANK = "▁"
 UNIT = re.compile(" +[^ ]*")
 #: A byte that stands in no text, between words; only 0xFF is larger.
 BORDER = 0xFE
-#: Words and pairs of pieces remembered by a process.
+#: Words and pairs of pieces remembered by a process; words once more, from the time before.
 CACHED_WORDS = 300_000
 CACHED_PAIRS = 2_000_000
 #: Characters of new words indexed together.
@@ -61,6 +61,7 @@ class Pieces:
             self.text[i] = bytes([value])
         self.pairs, self.apart = np.zeros(0, np.int64), np.zeros(0, bool)
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether merging by rank gives exactly these two pieces for their joint text."""
@@ -148,11 +149,13 @@ def encode(texts: list[str], path: str) -> list[bytes]:
     known = pieces(path)
     split = [UNIT.findall(" " + text.replace(BLANK, " ")) if text else [] for text in texts]
     if len(known.words) > CACHED_WORDS:
-        known.words.clear()
+        known.words, known.older = {}, known.words
     if len(known.pairs) > CACHED_PAIRS:
         known.pairs, known.apart = known.pairs[:0], known.apart[:0]
     new, size = [], 0
-    for word in sorted({word for words in split for word in words} - known.words.keys()):
+    wanted = {word for words in split for word in words} - known.words.keys()
+    known.words |= {word: known.older[word] for word in wanted & known.older.keys()}
+    for word in sorted(wanted - known.older.keys()):
         new.append(word)
         size += len(word)
         if size >= INDEX_CHARS:
