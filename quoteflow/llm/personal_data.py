@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +31,10 @@ KINDS = [*BASE_KINDS, "secret"]
 MAX_WORDS = 4
 TRAINING_DOCS = 2000
 TRAINING_WINDOWS = 4000
+#: Words scored together; longer windows are scored in slices of as many.
+SCORED_WORDS = 8192
+#: Characters of the texts searched together, but for a longer one.
+SEARCHED_CHARS = 1_000_000
 
 Span = tuple[int, int, str]
 
@@ -37,12 +42,12 @@ DIGIT_RUN = re.compile(r"[0-9]+")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
-CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
+CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Named values that label secrets for training.
 SECRET = re.compile(r"(?i)\b(?:token|secret|password|api[_-]?key)\b\s*[=:]\s*[\"']?([A-Za-z0-9_+/-]{16,})")
 NOT_DIGITS = re.compile(r"[^0-9]+")
-SIGNAL = re.compile(r"\S*[0-9@]\S*")
+SIGNAL = re.compile(r"[0-9@]")
 WORD = re.compile(r"\S+")
 EDGES = "\"'`.,;:!?()[]{}<>|#*$%&=_-/\\"
 
@@ -92,11 +97,21 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(spans, key=lambda span: (span[0], BASE_KINDS.index(span[2])))
 
 
+def signal_words(text: str) -> Iterator[tuple[int, int]]:
+    """Bounds of the words with a digit or an @; no character is looked at twice."""
+    end = 0
+    while found := SIGNAL.search(text, end):
+        start = found.start()
+        while start > end and not text[start - 1].isspace():
+            start -= 1
+        end = WORD.match(text, found.start()).end()
+        yield start, end
+
+
 def windows(text: str) -> Iterator[list[tuple[int, int]]]:
     """Bounds of the words around each run of words with a digit or an @, three to each side."""
     held: list[tuple[int, int]] = []
-    for signal in SIGNAL.finditer(text):
-        start, end = signal.span()
+    for start, end in signal_words(text):
         gap = text[held[-1][1]:start] if held and start - held[-1][1] < 200 else None
         between = [(held[-1][1] + w.start(), held[-1][1] + w.end()) for w in WORD.finditer(gap)] if gap is not None else None
         if between is not None and len(between) <= 2:
@@ -208,11 +223,25 @@ def train(labelled: list[tuple[str, list[tuple[int, int]], list[Span]]], steps:
     return weights
 
 
-def _best_spans(found: list[np.ndarray], weights: np.ndarray) -> list[list[tuple[int, int, int]]]:
+def _best_kinds(text: str, words: list[tuple[int, int]], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each span's best kind and its score, in a window of any length."""
+    kinds, scores = [], []
+    for low in range(0, len(words), SCORED_WORDS):
+        first, last = max(0, low - 1), min(len(words), low + SCORED_WORDS + MAX_WORDS)
+        found = _scores(features(text, words[first:last])[None], np.array([last - first]), weights)[0, low - first:][:SCORED_WORDS]
+        kinds.append(found.argmax(axis=2))
+        scores.append(found.max(axis=2))
+    return np.concatenate(kinds)[None], np.concatenate(scores)[None]
+
+
+def _best_spans(texts: list[str], held: list[tuple[int, list]], weights: np.ndarray) -> list[list[tuple[int, int, int]]]:
     """The most likely spans of each window as first word, word after the last, kind."""
-    padded, lengths = _padded(found)
-    scores = _scores(padded, lengths, weights)
-    kind, spans = scores.argmax(axis=3), scores.max(axis=3)
+    lengths = np.array([len(words) for _, words in held])
+    if len(held) == 1:
+        kind, spans = _best_kinds(texts[held[0][0]], held[0][1], weights)
+    else:
+        scores = _scores(_padded([features(texts[i], words) for i, words in held])[0], lengths, weights)
+        kind, spans = scores.argmax(axis=3), scores.max(axis=3)
     many, n = spans.shape[:2]
     best, size = np.full((many, n + 1), -np.inf), np.ones((many, n + 1), np.int64)
     best[:, 0] = 0
@@ -233,15 +262,15 @@ def _best_spans(found: list[np.ndarray], weights: np.ndarray) -> list[list[tuple
 
 def add_spans(texts: list[str], base: list[list[Span]], weights: np.ndarray) -> list[list[Span]]:
     """The pattern spans of each text and those of the field that overlap none of them."""
-    held = [(i, words, features(texts[i], words)) for i, text in enumerate(texts) for words in windows(text)]
+    held = [(i, words) for i, text in enumerate(texts) for words in windows(text)]
     held.sort(key=lambda window: len(window[1]))
     spans = [list(own) for own in base]
     low = 0
     while low < len(held):
         high = low + 1
-        while high < len(held) and high - low < 512 and len(held[high][1]) <= 2 * len(held[low][1]):
+        while high < len(held) and (high - low + 1) * len(held[high][1]) <= SCORED_WORDS and len(held[high][1]) <= 2 * len(held[low][1]):
             high += 1
-        for (i, words, _), own in zip(held[low:high], _best_spans([f for _, _, f in held[low:high]], weights), strict=True):
+        for (i, words), own in zip(held[low:high], _best_spans(texts, held[low:high], weights), strict=True):
             for first, last, kind in own:
                 start, end = words[first][0], words[last - 1][1]
                 if kind == KINDS.index("secret") and (value := re.search(r"[A-Za-z0-9_+/-]{8,}$", texts[i][start:end].rstrip(EDGES))):
@@ -256,8 +285,10 @@ def add_spans(texts: list[str], base: list[list[Span]], weights: np.ndarray) ->
 
 def fit(docs: DataFrame, text: str = "text", max_docs: int = TRAINING_DOCS, max_windows: int = TRAINING_WINDOWS) -> np.ndarray:
     """Train the field on windows of at most ``max_docs`` different texts, labelled by patterns."""
-    chosen = (docs.select(F.col(text).cast("string").alias("text")).where(F.col("text").rlike("[0-9@]"))
-              .orderBy(F.xxhash64("text")).limit(max_docs))
+    fitting = docs.select(F.col(text).cast("string").alias("text")).where(F.col("text").rlike("[0-9@]")).withColumn("hash", F.xxhash64("text"))
+    # Only hashes are sorted; texts follow for the chosen ones.
+    last = fitting.select("hash").distinct().orderBy("hash").limit(max_docs).agg(F.max("hash")).first()[0]
+    chosen = fitting.where(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.first("text").alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -280,8 +311,12 @@ def _joined(spans: list[Span]) -> str:
 
 def _found(column: pa.Array, weights: np.ndarray) -> Iterator[tuple[int, list[str], list[list[Span]], list[list[Span]]]]:
     """Texts in small parts, with their pattern spans and all spans."""
-    for low in range(0, len(column), 256):
-        texts = [value or "" for value in column.slice(low, 256).to_pylist()]
+    sizes = np.cumsum(pc.fill_null(pc.utf8_length(column), 0).to_numpy(zero_copy_only=False))
+    high = 0
+    while (low := high) < len(column):
+        before = sizes[low - 1] if low else 0
+        high = min(low + 256, max(low + 1, int(np.searchsorted(sizes, before + SEARCHED_CHARS, "right"))))
+        texts = [value or "" for value in column.slice(low, high - low).to_pylist()]
         base = [pattern_spans(own) for own in texts]
         yield low, texts, base, add_spans(texts, base, weights)
 
