@@ -6,6 +6,8 @@ date parsing), so they stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+import html.entities
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,9 +21,12 @@ QUOTE_ZONE = "America/New_York"
 # File names '<site>_<yyyyMMddHHmmss>_<page>.<ext>', with their folder.
 CAPTURE_NAME = r"^(.*/)?([^/]+)_([0-9]{14})_([0-9]+)\.[^./]+$"
 
-# HTML entities decoded in page cells, with their text.
-ENTITIES = [("&nbsp;", "\u00a0"), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'),
-            ("&#39;", "'"), ("&apos;", "'"), ("&copy;", "©"), ("&amp;", "&")]
+# A character reference, text without one, or a lone '&'.
+REFERENCE_OR_TEXT = r"(?s)&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);|[^&]+|&"
+# Numbers that stand for Windows characters, as browsers read them.
+WINDOWS_NUMBERS = range(0x80, 0xA0)
+LAST_CHARACTER = 0x10FFFF
+REPLACEMENT = "\ufffd"
 
 
 def strip_blanks(col: Column) -> Column:
@@ -87,17 +92,37 @@ def symbol_from_href(href: Column) -> Column:
     return F.upper(F.substring_index(segment, "-", 1))
 
 
+def named_characters() -> dict[str, str]:
+    """Text of every reference that isn't simply a character's number."""
+    windows = {f"#{i}": bytes([i]).decode("cp1252", "replace") for i in WINDOWS_NUMBERS}
+    return windows | {name[:-1]: text for name, text in html.entities.html5.items() if name.endswith(";")}
+
+
+def _decode_reference(reference: Column, known: Column) -> Column:
+    """Text of one reference between '&' and ';'; unknown names stay as they are."""
+    name = F.substr(reference, F.lit(2), F.length(reference) - 2)
+    digits = F.regexp_extract(name, "^#([0-9]+)$", 1)
+    number = F.when(digits != "", digits.cast("int")).when(
+        name.startswith("#"), F.conv(F.substr(name, F.lit(3)), 16, 10).cast("int"))
+    real = (number > 0) & (number <= LAST_CHARACTER) & ~number.between(0xD800, 0xDFFF)
+    text = F.decode(F.unhex(F.lpad(F.hex(F.when(real, number).otherwise(ord(REPLACEMENT))), 8, "0")), "UTF-32")
+    named = F.element_at(known, F.when(number.isNotNull(), F.concat(F.lit("#"), number)).otherwise(name))
+    return F.coalesce(named, F.when(number.isNotNull(), text), reference)
+
+
 def decode_entities(col: Column) -> Column:
-    out = col
-    for entity, text in ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(text))
-    return out
+    """Text with its character references, by name or number, replaced once."""
+    # One text becomes the map, so that the plan stays small.
+    known = F.str_to_map(F.lit("\x02".join(f"{name}\x01{text}" for name, text in named_characters().items())), F.lit("\x02"), F.lit("\x01"))
+    parts = F.transform(F.regexp_extract_all(col, F.lit(REFERENCE_OR_TEXT), F.lit(0)), lambda part: F.when(
+        part.startswith("&") & part.endswith(";"), _decode_reference(part, known)).otherwise(part))
+    return F.when(F.contains(col, F.lit("&")), F.array_join(parts, "")).otherwise(col)
 
 
-def cell_text(html: Column) -> Column:
+def cell_text(cell: Column) -> Column:
     """Visible text of a table cell: line breaks become one space, tags go,
     entities are decoded and outer blanks trimmed."""
-    text = F.regexp_replace(html, r"(?i)<br\s*/?>", " ")
+    text = F.regexp_replace(cell, r"(?i)<br\s*/?>", " ")
     text = F.regexp_replace(text, r"<[^>]*>", "")
     return strip_blanks(decode_entities(text))
 

@@ -1,10 +1,12 @@
 """Captured pages to raw quote rows.
 
 A page's quote table is the first ``<table>`` whose header holds
-'Latest Price'.  The table, its header cells, its body rows and each row's
-cells are cut out with regular expressions and exploded into rows, all as
-native column expressions: no HTML library runs per row, and pages are
-spread over tasks like any other rows.  Nested tables are not supported.
+'Latest Price'.  Pages are split at the ends of their tables; header, rows and
+cells are cut out with regular expressions whose time grows with the page
+alone, as native column expressions.  Tags may be in either case, attributes in
+either kind of quotes, and headers may repeat.  A page without such a table, or
+one that is cut short within it, gives no rows.  Nested tables are not
+supported.
 """
 
 from __future__ import annotations
@@ -16,9 +18,15 @@ from quoteflow.functions import parsing as ps
 from quoteflow.schemas import RAW_COLUMNS
 
 QUOTE_TABLE_MARKER = "Latest Price"
-# The first table with the marker between the tags of its header, without crossing their ends.
-QUOTE_TABLE = (r"(?s)<table\b[^>]*>((?:(?!</table>).)*?<thead\b[^>]*>(?:(?!</thead>|</table>).)*?"
-               + QUOTE_TABLE_MARKER + r"(?:(?!</table>).)*)</table>")
+TABLE = r"(?is)<table\b[^>]*>(.*)$"
+HEADER = r"(?is)<thead\b.*?</thead\s*>"
+#: A header without a group of its own: the first row with header cells.
+HEADER_ROW = r"(?is)<tr\b[^>]*>\s*<th\b.*?</tr\s*>"
+HEADER_CELL = r"(?is)<th\b[^>]*>(.*?)</th\s*>"
+ROW = r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"
+#: Cells are told apart by where they start, since their end tags may be left out.
+CELL_START = r"(?i)<t[dh]\b[^>]*>"
+LINK = r"""(?is)<a\b[^>]*?\shref\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
 
 
 def normalize_header(text):
@@ -32,24 +40,35 @@ def normalize_header(text):
     return F.regexp_replace(out, "_+$", "")
 
 
+def _header(table):
+    grouped = F.regexp_extract(table, HEADER, 0)
+    return F.when(grouped != "", grouped).otherwise(F.regexp_extract(table, HEADER_ROW, 0))
+
+
 def quote_tables(pages: DataFrame) -> DataFrame:
-    """(path, captured_at, table html) for pages that have a quote table."""
-    table = F.regexp_extract("html", QUOTE_TABLE, 1)
-    return (pages.select("path", "captured_at", table.alias("table"))
-            .filter(F.col("table") != ""))
+    """(path, captured_at, table html, its header) for pages that have a quote table."""
+    parts = F.split("html", r"(?i)</table\s*>")
+    ended = F.slice(parts, 1, F.size(parts) - 1)
+    tables = F.transform(ended, lambda part: F.regexp_extract(part, TABLE, 1))
+    first = F.get(F.filter(tables, lambda table: _header(table).contains(QUOTE_TABLE_MARKER)), 0)
+    return (pages.where("html is not null").select("path", "captured_at", first.alias("table"))
+            .filter(F.col("table").isNotNull()).withColumn("header", _header(F.col("table"))))
 
 
 def table_rows(tables: DataFrame) -> DataFrame:
     """One row per body row: position, row html and normalized header names."""
-    head_html = F.regexp_extract("table", r"(?s)<thead[^>]*>(.*?)</thead>", 1)
-    head_cells = F.regexp_extract_all(head_html, F.lit(r"(?s)<th[^>]*>(.*?)</th>"), F.lit(1))
+    head_cells = F.regexp_extract_all("header", F.lit(HEADER_CELL), F.lit(1))
     headers = F.transform(head_cells, lambda c: normalize_header(ps.cell_text(c)))
-    body = F.regexp_extract("table", r"(?s)<tbody[^>]*>(.*?)</tbody>", 1)
-    body_rows = F.regexp_extract_all(body, F.lit(r"(?s)<tr[^>]*>(.*?)</tr>"), F.lit(1))
+    body_rows = F.regexp_extract_all(F.replace("table", F.col("header"), F.lit("")), F.lit(ROW), F.lit(1))
     return tables.select("path", "captured_at", headers.alias("headers"),
                          F.posexplode(body_rows).alias("pos", "row_html"))
 
 
+def link_target(link):
+    """The address in a link's attribute, without its quotes."""
+    return ps.decode_entities(F.regexp_replace(link, "^[\"']|[\"']$", ""))
+
+
 def raw_file_name(path, layer: str = "csv"):
     """'<layer>/date=<yyyyMMdd>/<stem>.csv' of a captured page path."""
     stem = ps.capture_stem(path)
@@ -60,15 +79,17 @@ def raw_file_name(path, layer: str = "csv"):
 def extract_rows(pages: DataFrame) -> DataFrame:
     """Every body row of every quote table, with its first link (or null)."""
     rows = table_rows(quote_tables(pages))
-    cells = F.regexp_extract_all("row_html", F.lit(r"(?s)<td[^>]*>(.*?)</td>"), F.lit(1))
-    href = F.regexp_extract("row_html", r"<a\b[^>]*\bhref=\"([^\"]*)\"", 1)
-    values = F.map_from_arrays(
-        F.slice("headers", 1, F.least(F.size("headers"), F.size("_cells"))),
-        F.slice(F.transform("_cells", ps.cell_text), 1,
-                F.least(F.size("headers"), F.size("_cells"))))
-    out = rows.withColumn("_cells", cells).select(
+    href = link_target(F.regexp_extract("row_html", LINK, 1))
+
+    def value(header: str):
+        """Text of the cell below the first header of that name; null without one."""
+        place = F.array_position("headers", F.lit(header)).cast("int")
+        return F.when(place > 0, ps.cell_text(F.get("_cells", place - 1))).alias(header)
+
+    cells = F.split("row_html", CELL_START)
+    out = rows.withColumn("_cells", F.slice(cells, 2, F.size(cells))).select(
         F.col("pos").cast("string").alias("id"),
-        *[F.element_at(values, F.lit(c)).alias(c) for c in RAW_COLUMNS[1:6]],
+        *[value(header) for header in RAW_COLUMNS[1:6]],
         F.when(href != "", ps.symbol_from_href(href)).alias("Code"),
         raw_file_name(F.col("path")).alias("source_file"),
         F.date_format(ps.capture_stamp(F.col("path")), "yyyyMMdd").alias("date"),
@@ -89,6 +110,6 @@ def rows_without_link(pages: DataFrame) -> DataFrame:
 
 def quote_links(pages: DataFrame) -> DataFrame:
     """Distinct link targets inside the quote tables, with their symbols."""
-    links = F.regexp_extract_all("table", F.lit(r"<a\b[^>]*\bhref=\"([^\"]*)\""), F.lit(1))
-    hrefs = quote_tables(pages).select(F.explode(links).alias("href")).distinct()
+    links = F.regexp_extract_all("table", F.lit(LINK), F.lit(1))
+    hrefs = quote_tables(pages).select(F.explode(links).alias("link")).select(link_target(F.col("link")).alias("href")).distinct()
     return hrefs.withColumn("code", ps.symbol_from_href(F.col("href")))

@@ -24,6 +24,7 @@ from quoteflow.operators import snapshots as sn
 from quoteflow.operators import store as st
 from quoteflow.operators import models as md
 from quoteflow.plans import jobs
+from quoteflow.plans import refresh
 from quoteflow.plans import training as tr
 from quoteflow.session import checkpoint_root, new_work_dir
 from quoteflow.sources import csv_layers
@@ -390,6 +391,14 @@ def rebuild_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.rebuild_store(tb.quotes(spark, base_dir), f"{out}/rows", f"{out}/store",
                               f"{out}/process_log", "rebuild")
 
+
+
+def refresh_from_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feature rows of all captured page files, each symbol continuing from its stored item."""
+    out = new_work_dir(spark, "refresh")
+    refresh.import_items(tb.feature_store(spark, base_dir), out)
+    return refresh.refresh(tb.read_table(spark, base_dir, "page_files"), out)
+
 # ---------------------------------------------------------------- models
 
 
