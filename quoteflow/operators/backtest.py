@@ -103,6 +103,15 @@ def apply_renames(signals: DataFrame, renames: DataFrame) -> DataFrame:
         "buy_action", "buy_price", "sell_price")
 
 
+# An order as placed at a tick: ``price`` is the symbol's price there.
+ORDER = T.StructType([
+    T.StructField("comp_code", T.StringType()),
+    T.StructField("side", T.StringType()),
+    T.StructField("limit_price", T.DoubleType()),
+    T.StructField("n_shares", T.LongType()),
+    T.StructField("price", T.DoubleType()),
+])
+
 LEDGER = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("tick", T.LongType()),
@@ -120,6 +129,8 @@ LEDGER = T.StructType([
     T.StructField("order_limit", T.DoubleType()),
     T.StructField("order_n", T.LongType()),
     T.StructField("ages_before", T.MapType(T.StringType(), T.IntegerType())),
+    T.StructField("fills", T.ArrayType(ORDER)),
+    T.StructField("orders", T.ArrayType(ORDER)),
 ])
 
 LEDGER_INPUT = ["run_id", "tick_dt", "comp_code", "buy_action", "price", "buy_limit",
@@ -130,6 +141,8 @@ def _ledger_partition(batches, start_cash: float, fee: float, min_cash: float) -
     """Walk one partition sorted by (run_id, tick_dt, comp_code)."""
     import pyarrow as pa
 
+    order_type = pa.struct([("comp_code", pa.string()), ("side", pa.string()), ("limit_price", pa.float64()),
+                            ("n_shares", pa.int64()), ("price", pa.float64())])
     schema = pa.schema([
         pa.field("run_id", pa.string()), pa.field("tick", pa.int64()),
         pa.field("tick_dt", pa.timestamp("us")), pa.field("cash", pa.float64()),
@@ -140,6 +153,7 @@ def _ledger_partition(batches, start_cash: float, fee: float, min_cash: float) -
         pa.field("cash_before_order", pa.float64()),
         pa.field("order_limit", pa.float64()), pa.field("order_n", pa.int64()),
         pa.field("ages_before", pa.map_(pa.string(), pa.int32())),
+        pa.field("fills", pa.list_(order_type)), pa.field("orders", pa.list_(order_type)),
     ])
     out: list[tuple] = []
     run = None
@@ -157,29 +171,32 @@ def _ledger_partition(batches, start_cash: float, fee: float, min_cash: float) -
         trading = 9 <= tick_dt.hour <= 15
         prev_orders = s["orders"]
         orders = {}
+        fills = []
         candidates = []
         for code, action, price, buy_limit, sell_limit in rows:
             if price is None:
                 continue
             order = prev_orders.get(code)
             if trading and order is not None:
-                side, limit, n = order
+                side, limit, n, _ = order
                 if side == "buy" and limit > price:
                     s["cash"] -= n * limit * (1 + fee)
                     hold[code] = [n, limit, 1]
                     s["bought"] += 1
+                    fills.append((code, *order))
                 elif side == "sell" and limit < price and code in hold:
                     s["cash"] += n * limit * (1 - fee)
                     del hold[code]
                     s["sold"] += 1
+                    fills.append((code, *order))
             if code in hold:
                 h = hold[code]
                 if h[2] > 1:
                     h[1] = price
                     if sell_limit is not None:
-                        orders[code] = ("sell", sell_limit, h[0])
+                        orders[code] = ("sell", sell_limit, h[0], price)
             elif action is not None:
-                candidates.append((action, code, buy_limit))
+                candidates.append((action, code, buy_limit, price))
         capital = s["cash"] + sum(h[0] * h[1] for h in hold.values())
         best = None
         for cand in candidates:
@@ -188,11 +205,11 @@ def _ledger_partition(batches, start_cash: float, fee: float, min_cash: float) -
         order_limit = order_n = None
         cash_before = s["cash"]
         if best is not None and s["cash"] > min_cash and best[2] is not None:
-            action, code, limit = best
+            action, code, limit, price = best
             n = min(math.floor(capital / limit * action * (1 - fee)),
                     math.floor(s["cash"] / limit * (1 - fee)))
             if n > 0:
-                orders[code] = ("buy", limit, n)
+                orders[code] = ("buy", limit, n, price)
                 order_limit, order_n = limit, n
         for h in hold.values():
             h[2] += 1
@@ -200,7 +217,8 @@ def _ledger_partition(batches, start_cash: float, fee: float, min_cash: float) -
         out.append((run_id, s["tick"], tick_dt, s["cash"], capital, len(orders), len(hold),
                     s["bought"], s["sold"], capital - s["cash"],
                     best[1] if best else None, best[0] if best else None, cash_before,
-                    order_limit, order_n, ages_before))
+                    order_limit, order_n, ages_before, fills,
+                    [(code, *order) for code, order in sorted(orders.items())]))
 
     def to_batch(rows):
         cols = list(zip(*rows))
@@ -272,6 +290,29 @@ def size_orders(ledger: DataFrame) -> DataFrame:
         F.col("order_limit").alias("limit_price"), F.col("order_n").alias("n_shares"))
 
 
+def trade_history(ledger: DataFrame, fee: float = FEE) -> DataFrame:
+    """Every holding of each run: its buy, its sale and the profit after fees.
+
+    A symbol is held once at a time, so the sale of a buy is the run's next fill of that
+    symbol.  Holdings still open have no sale and no profit.
+    """
+    fills = ledger.select("run_id", "tick", "tick_dt", F.explode("fills").alias("f")).select("run_id", "tick", "tick_dt", "f.*")
+    w = Window.partitionBy("run_id", "comp_code").orderBy("tick")
+    sale = F.lead(F.struct("tick", "tick_dt", "limit_price")).over(w)
+    held = fills.withColumn("sale", sale).where("side = 'buy'")
+    profit = F.col("n_shares") * (F.col("sale.limit_price") * (1 - fee) - F.col("limit_price") * (1 + fee))
+    return held.select("run_id", "comp_code", "n_shares", F.col("tick").alias("buy_tick"), F.col("tick_dt").alias("buy_tick_dt"),
+                       F.col("limit_price").alias("buy_price"), F.col("sale.tick").alias("sell_tick"),
+                       F.col("sale.tick_dt").alias("sell_tick_dt"), F.col("sale.limit_price").alias("sell_price"), profit.alias("profit"))
+
+
+def next_orders(ledger: DataFrame) -> DataFrame:
+    """The orders that each run leaves open for the tick after its last one."""
+    last = ledger.groupBy("run_id").agg(F.max_by(F.struct("tick_dt", "cash", "capital", "orders"), "tick").alias("s"))
+    return last.select("run_id", "s.tick_dt", "s.cash", "s.capital", F.explode("s.orders").alias("o")).select(
+        "run_id", "tick_dt", "o.comp_code", "o.side", "o.price", "o.limit_price", "o.n_shares", "cash", "capital")
+
+
 def holding_ages(ledger: DataFrame) -> DataFrame:
     """(run_id, tick_dt, comp_code, age) of every holding before the tick's fills."""
     return ledger.select("run_id", "tick_dt", F.explode("ages_before").alias("comp_code", "age"))

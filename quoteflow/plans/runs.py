@@ -238,6 +238,14 @@ def _summary(spark, base_dir):
     return bt.run_summary(ledger)
 
 
+def trade_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bt.trade_history(_ledger(spark, base_dir))
+
+
+def next_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bt.next_orders(_ledger(spark, base_dir))
+
+
 def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return _summary(spark, base_dir)
 
