@@ -20,6 +20,7 @@ from quoteflow.operators import labels as lb
 from quoteflow.operators import monitoring as mo
 from quoteflow.operators import prepare as pr
 from quoteflow.operators import returns as rt
+from quoteflow.operators import signal_model as sm
 from quoteflow.operators import snapshots as sn
 from quoteflow.operators import store as st
 from quoteflow.operators import models as md
@@ -426,7 +427,7 @@ def train_price_change_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def fit_signal_model(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_work_dir(spark, "signal-model")
     models, hold = tr.train_signal_model(_features_once(spark, base_dir), f"{out}/dev")
-    return md.score_signals(models, hold).select("tick", "comp_code", *md.SIGNALS)
+    return sm.score_signals(models, hold).select("tick", "comp_code", *sm.SIGNALS)
 
 
 def score_signals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -436,7 +437,7 @@ def score_signals(spark: SparkSession, base_dir: str) -> DataFrame:
     models, _ = tr.train_signal_model(features, f"{out}/dev")
     rows = tr.snapshot_vectors(features).withColumn(
         "inputs", F.concat("inputs", F.array(F.lit(0.0))))
-    return md.score_signals(models, rows).select("tick", "tick_dt", "comp_code", *md.SIGNALS)
+    return sm.score_signals(models, rows).select("tick", "tick_dt", "comp_code", *sm.SIGNALS)
 
 
 def train_challenger(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -489,3 +490,11 @@ def test_and_promote(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_work_dir(spark, "promote")
     return tr.test_and_promote(tb.strategy_signals(spark, base_dir),
                                _features_once(spark, base_dir), out)
+
+
+def walk_forward_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tr.walk_forward(_features_once(spark, base_dir))
+
+
+def search_input_policies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tr.search_input_policies(tb.strategy_signals(spark, base_dir), _features_once(spark, base_dir))

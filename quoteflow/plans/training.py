@@ -16,7 +16,9 @@ from quoteflow.operators import backtest as bt
 from quoteflow.operators import features as fe
 from quoteflow.operators import labels as lb
 from quoteflow.operators import models as md
+from quoteflow.operators import policies
 from quoteflow.operators import returns as rt
+from quoteflow.operators import signal_model as sm
 from quoteflow.operators import snapshots as sn
 
 # Symbols of a backtest run are split into this many groups, one run each.
@@ -77,15 +79,15 @@ def train_signal_model(features: DataFrame, model_dir: str, since_tick: int | No
     train, hold = md.time_holdout(data, "tick")
     if since_tick is not None:
         train = train.filter(F.col("tick") >= since_tick)
-    md.save_signal_model(md.fit_signal_model(train), model_dir)
-    return md.load_signal_model(model_dir), hold
+    sm.save_signal_model(data.sparkSession, sm.fit_signal_model(train), model_dir)
+    return sm.load_signal_model(data.sparkSession, model_dir), hold
 
 
 def model_runs(scored: DataFrame, model_id: str, groups: int = RUN_GROUPS) -> DataFrame:
     """Signal rows of one model as backtest runs: one run per symbol group."""
     group = F.pmod(F.xxhash64("comp_code"), F.lit(groups))
     return scored.select(F.concat(F.lit(f"{model_id}-g"), group.cast("string")).alias("run_id"),
-                         "tick_dt", "comp_code", *md.SIGNALS)
+                         "tick_dt", "comp_code", *sm.SIGNALS)
 
 
 def backtest_models(signal_sets: dict[str, DataFrame], snapshots: DataFrame) -> DataFrame:
@@ -106,13 +108,13 @@ def train_challenger(features: DataFrame, model_dir: str) -> DataFrame:
     mid = hold.agg(F.min("tick")).first()[0] // 2
     data = signal_data(features)
     train, _ = md.time_holdout(data, "tick")
-    md.save_signal_model(md.fit_signal_model(train.filter(F.col("tick") < mid)),
-                         os.path.join(model_dir, "prod"))
-    incumbent = md.load_signal_model(os.path.join(model_dir, "prod"))
+    spark, prod = data.sparkSession, os.path.join(model_dir, "prod")
+    sm.save_signal_model(spark, sm.fit_signal_model(train.filter(F.col("tick") < mid)), prod)
+    incumbent = sm.load_signal_model(spark, prod)
     vectors = snapshot_vectors(features).join(hold.select("tick").distinct(), "tick")
     rows = vectors.withColumn("inputs", F.concat("inputs", F.array(F.lit(0.0))))
-    scored = {"challenger": md.score_signals(challenger, rows),
-              "incumbent": md.score_signals(incumbent, rows)}
+    scored = {"challenger": sm.score_signals(challenger, rows),
+              "incumbent": sm.score_signals(incumbent, rows)}
     robust = backtest_models(scored, sn.market_snapshots(features))
     return bt.promotion_decisions(robust, incumbent="incumbent")
 
@@ -122,12 +124,12 @@ def search_strategies(signals: DataFrame, features: DataFrame, model_dir: str,
     """Backtest n perturbed candidates of the given signals on the same ticks,
     keep the best (first wins ties) and refit a signal model to its outputs."""
     signals = bt.dedupe_signals(signals)
-    terms = md.candidate_terms(signals.sparkSession, n, len(md.SIGNALS), seed)
-    cands = md.perturb_signals(signals, terms, n, md.SIGNALS)
+    terms = md.candidate_terms(signals.sparkSession, n, len(sm.SIGNALS), seed)
+    cands = md.perturb_signals(signals, terms, n, sm.SIGNALS)
     runs = cands.select(
         F.concat(F.format_string("cand%02d", F.col("candidate")), F.lit("-"),
                  F.regexp_replace("run_id", "-", "_")).alias("run_id"),
-        "tick_dt", "comp_code", *md.SIGNALS)
+        "tick_dt", "comp_code", *sm.SIGNALS)
     snaps = sn.market_snapshots(features)
     ledger = bt.backtest_ledger(runs, snaps)
     robust = bt.robust_score(bt.run_summary(ledger))
@@ -141,8 +143,8 @@ def search_strategies(signals: DataFrame, features: DataFrame, model_dir: str,
                           ["tick_dt", "comp_code"])
     targets = targets.select("tick", "comp_code",
                              F.concat("inputs", F.array(F.lit(0.0))).alias("inputs"),
-                             *[((F.col(s) + 1) / 2).alias(f"y_{s}") for s in md.SIGNALS])
-    md.save_signal_model(md.fit_signal_model(targets), os.path.join(model_dir, "dev"))
+                             *[((F.col(s) + 1) / 2).alias(f"y_{s}") for s in sm.SIGNALS])
+    sm.save_signal_model(signals.sparkSession, sm.fit_signal_model(targets), os.path.join(model_dir, "dev"))
     return robust.join(best.select(F.col("model_id"), F.lit(True).alias("is_best")),
                        "model_id", "left").select(
         "model_id", "n_runs", "mean_score", "min_score", "robust",
@@ -153,14 +155,16 @@ def test_and_promote(signals: DataFrame, features: DataFrame, model_dir: str,
                      suites: int = 2) -> DataFrame:
     """Backtest the current model and production (the stored signals) on the
     same ticks, split into ``suites`` consecutive suites; current is promoted
-    only when its robust score is strictly higher on every suite."""
-    current, _ = train_signal_model(features, os.path.join(model_dir, "current"))
-    signals = bt.dedupe_signals(signals)
+    only when its robust score is strictly higher on every suite.  The ticks are
+    those after the current model's training data."""
+    current, hold = train_signal_model(features, os.path.join(model_dir, "current"))
     vectors = snapshot_vectors(features)
+    unseen = vectors.join(hold.select("tick").distinct(), "tick", "left_semi").select("tick_dt").distinct()
+    signals = bt.dedupe_signals(signals).join(unseen, "tick_dt", "left_semi")
     cells = signals.select("run_id", "tick_dt", "comp_code").join(
         vectors, ["tick_dt", "comp_code"])
     rows = cells.withColumn("inputs", F.concat("inputs", F.array(F.lit(0.0))))
-    scored = md.score_signals(current, rows)
+    scored = sm.score_signals(current, rows)
     ticks = bt.run_ticks(signals).select("run_id", "tick_dt", "tick")
     n_ticks = ticks.groupBy("run_id").agg(F.max("tick").alias("_n"))
     suite_of = ticks.join(n_ticks, "run_id").select(
@@ -173,7 +177,7 @@ def test_and_promote(signals: DataFrame, features: DataFrame, model_dir: str,
         return tagged.select(
             F.concat(F.lit(model_id), F.lit("~s"), F.col("suite").cast("string"), F.lit("-"),
                      F.regexp_replace("run_id", "-", "_")).alias("run_id"),
-            "tick_dt", "comp_code", *md.SIGNALS)
+            "tick_dt", "comp_code", *sm.SIGNALS)
 
     runs = runs_of(scored, "current").unionByName(runs_of(signals, "production"))
     snaps = sn.market_snapshots(features)
@@ -182,3 +186,50 @@ def test_and_promote(signals: DataFrame, features: DataFrame, model_dir: str,
     by_suite = robust.select(F.split("model_id", "~s")[0].alias("model_id"),
                              F.split("model_id", "~s")[1].alias("suite"), "robust")
     return bt.suite_decisions(by_suite, incumbent="production")
+
+
+def walk_forward(features: DataFrame) -> DataFrame:
+    """Trade each calendar month with a signal model of earlier data only.
+
+    A labelled row is known from the month of the last tick its label looks at.  Sums of these
+    rows, month by month, give running totals, and a month's model comes from the total of the
+    months before it.  Each month is a backtest run of its own.
+    """
+    vectors = snapshot_vectors(features).withColumn("month", F.date_format("tick_dt", "yyyy-MM"))
+    vectors = vectors.withColumn("inputs", F.concat("inputs", F.array(F.lit(0.0))))
+    months = F.broadcast(vectors.select("tick", "month").distinct())
+    known = months.select((F.col("tick") - lb.HORIZON).alias("tick"), F.col("month").alias("known"))
+    data = lb.lookahead_labels(sn.market_snapshots(features)).drop(*sm.SIGNALS).join(
+        vectors.select("tick", "comp_code", "month", "inputs"), ["tick", "comp_code"]).join(known, "tick")
+
+    sums, total, models, facts = sm.training_sums(data, F.col("known")), None, {}, []
+    for row in months.select("month").distinct().orderBy("month").collect():
+        if total is not None:
+            models[row.month] = sm.SignalModel.fitted(total)
+            facts.append((row.month, total.count, float(total.means[0])))
+        if row.month in sums:
+            total = sums[row.month] if total is None else total + sums[row.month]
+
+    trained = features.sparkSession.createDataFrame(facts, "month string, n_train long, mean double")
+    scored = sm.score_by_group(models, vectors, "month")
+    ledger = bt.backtest_ledger(scored.withColumnRenamed("month", "run_id"), sn.market_snapshots(features))
+    summary = bt.run_summary(ledger).withColumnRenamed("run_id", "month")
+    tests = sm.score_by_group(models, data.where("month = known").select("month", "y_buy_action", "inputs"), "month").join(F.broadcast(trained), "month")
+    errors = tests.groupBy("month").agg(F.avg(F.abs((F.col("buy_action") + 1) / 2 - F.col("y_buy_action"))).alias("mae"),
+                                        F.avg(F.abs(F.col("mean") - F.col("y_buy_action"))).alias("baseline_mae"))
+    return trained.join(summary, "month").join(errors, "month", "left").select(
+        "month", "n_train", "n_ticks", "final_capital", "n_bought", "n_sold", "score", "mae", "baseline_mae")
+
+
+def search_input_policies(signals: DataFrame, features: DataFrame, count: int = 10, seed: int = 3) -> DataFrame:
+    """Backtest random policies of every run's signals on its own ticks and mark the best."""
+    signals = bt.dedupe_signals(signals)
+    vectors = snapshot_vectors(features).withColumn("inputs", F.concat("inputs", F.array(F.lit(0.0))))
+    changed = policies.apply_policies(signals, vectors, count, seed)
+    named = changed.withColumn("run_id", F.concat_ws("/", "candidate", "run_id")).drop("candidate")
+    summary = bt.run_summary(bt.backtest_ledger(named, sn.market_snapshots(features))).select(
+        F.substring_index("run_id", "/", 1).cast("int").alias("candidate"), F.expr("substring(run_id, instr(run_id, '/') + 1)").alias("run_id"),
+        "final_capital", "score")
+    place = F.row_number().over(Window.partitionBy("run_id").orderBy(F.desc("score"), "candidate"))
+    return policies.policy_terms(signals, count, seed).join(summary.withColumn("is_best", place == 1), ["run_id", "candidate"]).select(
+        "run_id", "candidate", "weights", "constants", "factors", "final_capital", "score", "is_best")
