@@ -31,10 +31,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quoteflow.operators.day_windows import with_running
 from quoteflow.operators.prepare import (ARRIVAL_ORDER, PREPARED_QUOTES_SQL, TIME_ORDER,
                                          prepare_quotes, session_flags)
 from quoteflow.operators.split_scan import CHUNK_ROWS, crowded_symbols, scan_in_chunks
@@ -369,14 +370,10 @@ def time_ordered_features(quotes: DataFrame) -> DataFrame:
     return _finish(keyed_scan(rows, "time"))
 
 
-def _time_window():
-    return Window.partitionBy("comp_code").orderBy(*TIME_ORDER)
-
-
 def move_flags(quotes: DataFrame) -> DataFrame:
     """ch_gt_T flags against the symbol's previous quote in time order."""
-    prepared = prepare_quotes(quotes)
-    r = F.col("price") / F.lag("price").over(_time_window()) - 1
+    prepared = with_running(prepare_quotes(quotes), TIME_ORDER, "quote_dt", previous={"_before": F.col("price")})
+    r = F.col("price") / F.col("_before") - 1
     flags = {}
     for t in MOVE_THRESHOLDS:
         up, down = t / 100, 1 / (t / 100 + 1) - 1
@@ -388,16 +385,14 @@ def move_flags(quotes: DataFrame) -> DataFrame:
 
 def split_scale(quotes: DataFrame) -> DataFrame:
     """Running split factor cancelling every move flagged above 80 percent."""
-    prepared = prepare_quotes(quotes)
-    w = _time_window()
-    prev = F.lag("price").over(w)
+    prepared = with_running(prepare_quotes(quotes), TIME_ORDER, "quote_dt", previous={"_before": F.col("price")})
+    prev = F.col("_before")
     r = F.col("price") / prev - 1
     split = (r > F.lit(0.8)) | (r < F.lit(1 / 1.8 - 1))
     factor = F.when(prev.isNotNull() & split, prev / F.col("price")).otherwise(F.lit(1.0))
-    scale = F.product("_factor").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    return (prepared.withColumn("_factor", factor).withColumn("scale", scale)
-            .select("source_file", "row_id", "comp_code", "quote_dt", "price", "scale",
-                    (F.col("price") * F.col("scale")).alias("adjusted_price")))
+    scaled = with_running(prepared.withColumn("_factor", factor), TIME_ORDER, "quote_dt", product={"scale": F.col("_factor")})
+    return scaled.select("source_file", "row_id", "comp_code", "quote_dt", "price", "scale",
+                         (F.col("price") * F.col("scale")).alias("adjusted_price"))
 
 
 def _flatten(features: DataFrame, families: list[tuple[str, str]]) -> DataFrame:

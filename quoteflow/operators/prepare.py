@@ -6,9 +6,10 @@ per symbol; none needs Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteflow.operators.day_windows import with_running
 from quoteflow.schemas import LATE_MINUTES, MIN_PRICE, QUOTE_COLUMNS
 
 ARRIVAL_ORDER = ["captured_at", "source_file", "row_id"]
@@ -64,10 +65,7 @@ def prepare_quotes(quotes: DataFrame, dedupe: bool = True) -> DataFrame:
         F.col("comp_code").isNotNull() & (F.length("comp_code") > 0))
     df = repair_high_low(filter_min_price(df))
     if dedupe:
-        # Copies share their symbol, so clustering on comp_code first lets the
-        # per-symbol window that follows reuse this single shuffle.
-        df = (df.repartition("comp_code")
-              .dropDuplicates(["comp_code", "source_file", "row_id"]))
+        df = df.dropDuplicates(["source_file", "row_id"])
     return df
 
 
@@ -89,12 +87,11 @@ def drop_late_quotes(prepared: DataFrame, minutes: int = LATE_MINUTES) -> DataFr
     newest accepted time equals the running maximum over all earlier
     arrivals, because neither a dropped nor a late row can raise it.
     """
-    w = (Window.partitionBy("comp_code").orderBy(*ARRIVAL_ORDER)
-         .rowsBetween(Window.unboundedPreceding, -1))
-    newest = F.max("quote_dt").over(w)
+    rows = with_running(prepared, ARRIVAL_ORDER, "captured_at", largest={"_newest": F.col("quote_dt")})
+    newest = F.col("_newest")
     late = newest.isNotNull() & (
         F.col("quote_dt") <= newest - F.expr(f"INTERVAL {int(minutes)} MINUTES"))
-    return prepared.withColumn("_late", late).filter(~F.col("_late")).drop("_late")
+    return rows.filter(~late).drop("_newest")
 
 
 # Reference SQL (DuckDB) for the row-level steps, over the stored tables.
