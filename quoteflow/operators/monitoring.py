@@ -114,6 +114,11 @@ def empty_layer_alerts(files: DataFrame, feature_rows: DataFrame,
     return per_layer.unionByName(feats).withColumn("alert", F.col("n_recent") == 0)
 
 
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+# A whole line that is a JSON array of numbers and nothing else; long arrays take no stack.
+NUMBER_ARRAY = rf"^\[\s*+(?:{_NUMBER}\s*+(?:,\s*+{_NUMBER}\s*+)*+)?\]$"
+
+
 def latest_log_stream(logs: DataFrame, job: str = SAMPLING_JOB) -> DataFrame:
     """The stream of ``job`` with the newest line; ties go to the greatest name."""
     streams = (logs.filter(F.col("log_stream").contains(f"_{job}/"))
@@ -146,7 +151,7 @@ def series_from_logs(logs: DataFrame) -> DataFrame:
     pairs = lines.filter(F.col("_is_arr") & F.col("_sym_pos").isNotNull()
                          & (F.col("_arr_pos").isNull() | (F.col("_arr_pos") < F.col("_sym_pos"))))
     parsed = pairs.select("log_stream", F.col("_sym").alias("comp_code"), "_pos",
-                          F.from_json("_t", "array<double>").alias("series"))
+                          F.when(F.col("_t").rlike(NUMBER_ARRAY), F.from_json("_t", "array<double>")).alias("series"))
     parsed = parsed.filter(F.col("series").isNotNull())
     return parsed.groupBy("log_stream", "comp_code").agg(
         F.max_by("series", "_pos").alias("series"))

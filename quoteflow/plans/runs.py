@@ -298,15 +298,22 @@ def capture_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scan_quotes_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows of the layers' CSV copies, and whether the Parquet tables hold them."""
+    """Rows of the layers' CSV copies, and whether the Parquet tables hold them.
+
+    Table rows that their own file lacks are written as a report, ``missing_rows``.
+    """
     rows = csv_layers.read_files(tb.read_table(spark, base_dir, "csv_files"))
-    return csv_layers.check_files(rows, tb.quotes(spark, base_dir), tb.raw_quotes(spark, base_dir))
+    tables = tb.quotes(spark, base_dir), tb.raw_quotes(spark, base_dir)
+    csv_layers.missing_rows(rows, *tables).write.parquet(f"{new_work_dir(spark, 'csv-check')}/missing_rows")
+    return csv_layers.check_files(rows, *tables)
 
 
 def register_layer(spark: SparkSession, base_dir: str) -> DataFrame:
     """The layers' tables and date partitions, discovered from the object
-    listing and exposed as the view ``quote_layers``."""
-    return layers.register_layer_catalog(tb.quote_files(spark, base_dir), "quote_layers")
+    listing and exposed as the view ``quote_layers``; columns and their types
+    come from the headers and values of all files."""
+    columns = csv_layers.infer_columns(tb.read_table(spark, base_dir, "csv_files"))
+    return layers.register_layer_catalog(tb.quote_files(spark, base_dir), columns, "quote_layers")
 
 # ---------------------------------------------------------------- files and logs
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,6 +29,8 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, layer, body in zip(*(batch[name].to_pylist() for name in ("path", "layer", "body")), strict=True):
             wanted = CLEAN_COLUMNS if layer == "clean" else TEXT_COLUMNS
+            # A file cut inside a quote has one value up to its end.
+            csv.field_size_limit(max(len(body), csv.field_size_limit()))
             records = (record for record in csv.reader(io.StringIO(body, newline="")) if record)
             header = next(records, [])
             present = [name for name in wanted if name in header]
@@ -50,6 +53,52 @@ def read_files(files: DataFrame) -> DataFrame:
     return text.withColumns({name: F.col(name).try_cast(kind) for name, kind in CLEAN_COLUMNS.items()})
 
 
+INTEGER = re.compile(r"[+-]?[0-9]{1,18}")
+NUMBER = re.compile(r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|nan|[+-]?inf", re.IGNORECASE)
+TIME = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?")
+
+
+def kind_of(value: str) -> str:
+    """The narrowest type that a cell's text fits."""
+    return ("bigint" if INTEGER.fullmatch(value) else "double" if NUMBER.fullmatch(value)
+            else "timestamp_ntz" if TIME.fullmatch(value) else "string")
+
+
+def _kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The columns in each file's header, with the types that their values fit."""
+    for batch in batches:
+        found = []
+        for layer, body in zip(batch["layer"].to_pylist(), batch["body"].to_pylist(), strict=True):
+            csv.field_size_limit(max(len(body), csv.field_size_limit()))
+            records = (record for record in csv.reader(io.StringIO(body, newline="")) if record)
+            header = next(records, [])
+            kinds: list[set[str]] = [set() for _ in header]
+            for record in records:
+                for own, value in zip(kinds, record, strict=False):
+                    if value:
+                        own.add(kind_of(value))
+            found += [(layer, name, place, sorted(own)) for place, (name, own) in enumerate(zip(header, kinds, strict=True))]
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(part) for part in zip(*found, strict=True)][:3] + [
+                pa.array([row[3] for row in found], pa.list_(pa.string()))], ["layer", "name", "place", "kinds"])
+
+
+def infer_columns(files: DataFrame) -> DataFrame:
+    """One row per layer: ``columns``, the name and type of every column that any of its files has.
+
+    A type fits all values of all files: whole numbers and others are double, any other mix is
+    text, and so is a column without values.  Columns stand where most files have them.
+    """
+    found = files.select("layer", "body").where("body is not null").mapInArrow(_kinds, "layer string, name string, place bigint, kinds array<string>")
+    merged = found.groupBy("layer", "name").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("kinds")))).alias("kinds"),
+                                                F.mode("place", True).alias("place"))
+    kind = F.when(F.size("kinds") == 1, F.col("kinds")[0]).when(
+        F.col("kinds") == F.array(F.lit("bigint"), F.lit("double")), "double").otherwise("string")
+    column = F.struct("place", "name", kind.alias("type"))
+    return merged.groupBy("layer").agg(F.transform(F.array_sort(F.collect_list(column)), lambda c: F.struct(
+        c["name"].alias("name"), c["type"].alias("type"))).alias("columns"))
+
+
 def _content(names: list[str]) -> Column:
     """The values of those of the columns that ``present`` lists, null and empty text alike."""
     return F.array(*[F.when(F.array_contains("present", name), F.coalesce(F.col(name).cast("string"), F.lit(""))) for name in names])

@@ -45,3 +45,10 @@ def test_page_files_are_scanned_whole(spark, small, tmp_path):
         (folder / page.path.rpartition("/")[2]).write_text(page.html, encoding="utf-8", newline="")
     found = csv_layers.scan_pages(spark, str(tmp_path)).collect()
     assert {(r.path, r.captured_at, r.html) for r in found} == {(p.path, p.captured_at, p.html) for p in pages}
+
+
+def test_file_cut_inside_a_quote(spark):
+    """Made up: the open value is longer than the reader's usual limit."""
+    files = spark.createDataFrame([(RAW, "csv", 'id,Name\n0,"' + "long\n" * 100_000)], "path string, layer string, body string")
+    row, = csv_layers.read_files(files).collect()
+    assert (row.id, len(row.Name)) == ("0", 500_000)

@@ -30,12 +30,13 @@ def test_series_pairing(spark):
     t0 = dt.datetime(2023, 1, 2, 10, 0, tzinfo=dt.timezone.utc)
     # Log lines made up for the test.
     lines = [" OVU ", "note", "JNK", "  [1.0, 2.0]", "[3.0]", "BTR", "KNI", "[4.5, 5]",
-             "ABCD", "[9.0]", "GFR", "[bad", "GFR", "[7.0]", "JNK", "[8.0]"]
+             "ABCD", "[9.0]", "GFR", "[bad", "GFR", "[7.0]", "JNK", "[8.0]",
+             "BAD", "[1,2] x", "BAE", "[1,null]", "BAF", "[NaN]", "BAG", "[01]", "BAH", "[1,]", "LNG", str([0.25] * 50_000), "EXP", "[ -1.5e3 ,2]"]
     rows = [("app_hist_simulator/2023/01/02/x", t0 + dt.timedelta(seconds=i), m)
             for i, m in enumerate(lines)]
     logs = spark.createDataFrame(rows, "log_stream string, event_ts timestamp, message string")
     got = {r.comp_code: r.series for r in mo.series_from_logs(logs).collect()}
-    assert got == {"JNK": [8.0], "KNI": [4.5, 5.0], "GFR": [7.0]}
+    assert got == {"JNK": [8.0], "KNI": [4.5, 5.0], "GFR": [7.0], "LNG": [0.25] * 50_000, "EXP": [-1500.0, 2.0]}
 
 
 def test_oldest_pending_ranks(spark, medium):
