@@ -29,6 +29,7 @@ from quoteflow.plans import refresh
 from quoteflow.plans import training as tr
 from quoteflow.session import checkpoint_root, new_work_dir
 from quoteflow.sources import csv_layers
+from quoteflow.sources import item_store
 from quoteflow.sources import layers
 from quoteflow.sources import tables as tb
 
@@ -362,9 +363,8 @@ def pack_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _copy_store(spark: SparkSession, base_dir: str, out: str) -> None:
-    """The stored items by date and the process log under ``out``, for jobs that change them."""
-    items = tb.feature_store(spark, base_dir).dropDuplicates(["comp_code", "quote_dt"])
-    layers.write_partitioned(items.withColumn("date", F.date_format("quote_dt", "yyyyMMdd")), f"{out}/store")
+    """The stored items and the process log under ``out``, for jobs that change them."""
+    item_store.merge(tb.feature_store(spark, base_dir).dropDuplicates(["comp_code", "quote_dt"]), f"{out}/store")
     tb.process_log(spark, base_dir).write.parquet(f"{out}/process_log")
 
 
@@ -372,18 +372,18 @@ def upsert_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """The feature store after new rows are merged into the dates they touch."""
     out = new_work_dir(spark, "upsert")
     _copy_store(spark, base_dir, out)
-    jobs.upsert_store(st.pack_items(_features_once(spark, base_dir)), f"{out}/store", f"{out}/staging")
-    return jobs.read_store(spark, f"{out}/store")
+    item_store.merge(st.pack_items(_features_once(spark, base_dir)), f"{out}/store")
+    return item_store.read(spark, f"{out}/store")
 
 
 def lookup_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every stored item or the legacy document that replaces it, which is written back."""
     out = new_work_dir(spark, "lookup")
     _copy_store(spark, base_dir, out)
-    st.lookup_features(jobs.read_store(spark, f"{out}/store"),
+    st.lookup_features(item_store.read(spark, f"{out}/store"),
                        tb.legacy_feature_docs(spark, base_dir)).write.parquet(f"{out}/resolved")
     resolved = spark.read.parquet(f"{out}/resolved")
-    jobs.upsert_store(resolved.where("origin = 'legacy'").drop("origin"), f"{out}/store", f"{out}/staging")
+    item_store.merge(resolved.where("origin = 'legacy'"), f"{out}/store")
     return resolved
 
 

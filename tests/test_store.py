@@ -12,6 +12,7 @@ from quoteflow.operators import features as fe
 from quoteflow.operators import store as st
 from quoteflow.plans import jobs, runs
 from quoteflow.schemas import FEATURE_COLUMNS
+from quoteflow.sources import item_store
 
 
 def test_seed_keeps_present_values_and_fills_defaults(spark, medium):
@@ -81,7 +82,7 @@ def test_two_increments_equal_one_rebuild(spark, medium):
     third = jobs.ingest_files(quotes, store, log, os.path.join(work, "r3"), "j3")
     assert third.count() == 0
     assert first.count() > 0 and second.count() > 0
-    stored = st.seed_features(jobs.read_store(spark, store))
+    stored = st.seed_features(item_store.read(spark, store))
     full = fe.build_features(quotes)
     keys = ["comp_code", "quote_dt"]
     assert stored.count() == full.count()
@@ -90,3 +91,36 @@ def test_two_increments_equal_one_rebuild(spark, medium):
     assert list(a.quote_dt) == list(b.quote_dt)
     for x, y in zip(a.price_n, b.price_n):
         assert list(x) == pytest.approx(list(y), rel=1e-9)
+
+
+def test_merges_are_seen_whole_and_leave_other_dates_alone(spark, tmp_path, monkeypatch):
+    """Made-up items; the second merge breaks off before its manifest is written, then runs again."""
+    def items(*rows):
+        return spark.createDataFrame([(code, time, "f", {"price": price}) for code, time, price in rows],
+                                     "comp_code string, quote_dt string, source_file string, vals map<string,double>").withColumn(
+            "quote_dt", F.col("quote_dt").cast("timestamp_ntz"))
+
+    def stored():
+        return {(row.comp_code, row.quote_dt.day): row.vals["price"] for row in item_store.read(spark, path).collect()}
+
+    path = str(tmp_path / "store")
+    assert stored() == {}
+    item_store.merge(items(("A", "2023-01-03 10:00:00", 1.0), ("A", "2023-01-04 10:00:00", 2.0), ("B", "2023-01-04 10:00:00", 3.0)), path)
+    before, files = stored(), {file.name for file in (tmp_path / "store/items/date=20230103").rglob("*.parquet")}
+    new = items(("A", "2023-01-04 10:00:00", 5.0), ("C", "2023-01-05 10:00:00", 6.0))
+    with monkeypatch.context() as broken:
+        broken.setattr(F, "collect_list", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            item_store.merge(new, path)
+    assert stored() == before
+    item_store.merge(new, path)
+    assert stored() == {("A", 3): 1.0, ("A", 4): 5.0, ("B", 4): 3.0, ("C", 5): 6.0}
+    assert {file.name for file in (tmp_path / "store/items/date=20230103").rglob("*.parquet")} == files
+    item_store.merge(new, path, keep=False)
+    assert stored() == {("A", 4): 5.0, ("C", 5): 6.0}
+
+
+def test_documents_with_impossible_times_are_ignored(spark):
+    docs = spark.createDataFrame([("events/date=1/A_20231301000000.json", '{"price": 1}'), ("events/date=1/B_20230101000000.json", '{"price": "2"}')],
+                                 "obj_key string, body string")
+    assert [(row.comp_code, row.vals) for row in st.legacy_items(docs).collect()] == [("B", {"price": 2.0})]
