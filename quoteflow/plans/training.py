@@ -41,8 +41,7 @@ def price_change_data(features: DataFrame):
     return data, edges
 
 
-def train_price_change(features: DataFrame, model_dir: str, kind: str = "logistic",
-                       previous_dir: str | None = None) -> DataFrame:
+def train_price_change(features: DataFrame, model_dir: str, previous_dir: str | None = None) -> DataFrame:
     """Weekly job: bins, labelled data, time holdout, fit, save, reload, score.
 
     Returns per held-out row the probability arrays of the three targets.
@@ -50,9 +49,9 @@ def train_price_change(features: DataFrame, model_dir: str, kind: str = "logisti
     data, edges = price_change_data(features)
     edges.write.mode("overwrite").parquet(os.path.join(model_dir, "edges"))
     edges = data.sparkSession.read.parquet(os.path.join(model_dir, "edges"))
-    train, hold = md.time_holdout(data, "quote_dt")
-    previous = md.load_models(previous_dir) if previous_dir else None
-    models = md.fit_price_change(train, edges, kind=kind, previous=previous)
+    train, hold = md.symbol_holdout(data)
+    previous = md.load_models(os.path.join(previous_dir, "model")) if previous_dir else None
+    models = md.fit_price_change(train, edges, previous=previous)
     md.save_models(models, os.path.join(model_dir, "model"))
     loaded = md.load_models(os.path.join(model_dir, "model"))
     pred = md.predict_price_change(loaded, hold)
