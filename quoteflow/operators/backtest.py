@@ -384,6 +384,34 @@ def run_summary(ledger: DataFrame, scores: DataFrame | None = None) -> DataFrame
                        F.col("s.score").alias("score"))
 
 
+def market_returns(signals: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Mean return of each run's symbols at each of its ticks since the one before; 0 without any.
+
+    Symbols count where they have a price at both ticks, with a signal or not.
+    """
+    ticks = run_ticks(signals).select("run_id", "tick_dt", "tick")
+    prices = signals.select("run_id", "comp_code").distinct().join(snapshots.select("comp_code", "tick_dt", "adj_price"), "comp_code")
+    w = Window.partitionBy("run_id", "comp_code").orderBy("tick")
+    before = F.lag(F.struct("tick", "adj_price")).over(w)
+    moves = prices.join(ticks, ["run_id", "tick_dt"]).withColumn("_before", before).where("_before.tick = tick - 1")
+    means = moves.groupBy("run_id", "tick").agg(F.avg(F.col("adj_price") / F.col("_before.adj_price") - 1).alias("market_return"))
+    return ticks.join(means, ["run_id", "tick"], "left").withColumn("market_return", F.coalesce("market_return", F.lit(0.0)))
+
+
+def runs_vs_market(ledger: DataFrame, signals: DataFrame, snapshots: DataFrame, start_cash: float = START_CASH) -> DataFrame:
+    """Each run's months: its return and deepest fall beside an even holding of its symbols."""
+    so_far = Window.partitionBy("run_id").orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
+    peak = F.greatest(F.lit(start_cash), F.max("capital").over(so_far))
+    rows = (ledger.select("run_id", "tick", "tick_dt", "capital").withColumn("fall", 1 - F.col("capital") / peak)
+            .join(market_returns(signals, snapshots).drop("tick_dt"), ["run_id", "tick"]))
+    months = rows.groupBy("run_id", F.date_format("tick_dt", "yyyy-MM").alias("month")).agg(
+        F.count("*").alias("n_ticks"), F.max_by("capital", "tick").alias("_end"),
+        (F.product(1 + F.col("market_return")) - 1).alias("market_return"), F.max("fall").alias("max_drawdown"))
+    start = F.coalesce(F.lag("_end").over(Window.partitionBy("run_id").orderBy("month")), F.lit(start_cash))
+    return months.withColumn("run_return", F.col("_end") / start - 1).select(
+        "run_id", "month", "n_ticks", "run_return", "market_return", "max_drawdown")
+
+
 def model_of_run(run_id):
     """A run's model: the run id's text before its last '-'."""
     return F.regexp_extract(run_id, r"^(.*)-[^-]*$", 1)

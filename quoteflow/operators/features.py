@@ -64,13 +64,14 @@ SCAN_OUTPUT = T.StructType([
 ])
 
 
-def _scan_partition(batches, mode: str, late_us: int) -> Iterator:
+def _scan_partition(batches, mode: str, late_us: int, scaled_edges: bool = False) -> Iterator:
     """Walk one partition sorted by (comp_code, seed first, order).
 
     Each Arrow batch is processed with vectorized scans (``scan_math``).  The
     last symbol of a batch may continue in the next one, so its state, its
     newest time, its last row identity and its still-replaceable rows are
-    carried over as a leading seed row.
+    carried over as a leading seed row.  With ``scaled_edges`` the envelopes and
+    jumps take highs and lows times the row's split scale.
     """
     import numpy as np
     import pandas as pd
@@ -194,6 +195,8 @@ def _scan_partition(batches, mode: str, late_us: int) -> Iterator:
         st_scale = affine_scan(np.where(reset, 0.0, factor),
                                np.where(a_seed, s_scale[ai], np.where(a_first, 1.0, 0.0)))
         a_adj = ap * st_scale
+        if scaled_edges:
+            ah, al = ah * st_scale, al * st_scale
         col = lambda v: v[:, None]
         zero = np.zeros((len(ai), 10))
         st_price = affine_scan(
@@ -239,11 +242,12 @@ def _scan_partition(batches, mode: str, late_us: int) -> Iterator:
             e_scale = np.where(e_first, 1.0,
                                np.where(e_flags[3] == 1, prev_scale * (e_pp / ep), prev_scale))
             e_a = ep * e_scale
+            top, bottom = (eh * e_scale, el * e_scale) if scaled_edges else (eh, el)
             nn, dd = n_arr[None, :], d_arr[None, :]
             ef = col(e_first)
             e_price = np.where(ef, col(ep), col(e_a) / nn + st_price[ps] * dd)
-            e_high = np.where(ef, col(eh), np.maximum(col(eh), col(eh) / nn + st_high[ps] * dd))
-            e_low = np.where(ef, col(el), np.minimum(col(el), col(el) / nn + st_low[ps] * dd))
+            e_high = np.where(ef, col(top), np.maximum(col(top), col(top) / nn + st_high[ps] * dd))
+            e_low = np.where(ef, col(bottom), np.minimum(col(bottom), col(bottom) / nn + st_low[ps] * dd))
             e_up = np.where(ef, col(ep - el), np.maximum(col(e_a) - st_low[ps], st_up[ps] * dd))
             e_down = np.where(ef, col(ep - eh),
                               np.minimum(col(e_a) - st_high[ps], st_down[ps] * dd))
@@ -302,7 +306,7 @@ def scan_partitions(spark) -> int:
 
 
 def keyed_scan(rows: DataFrame, mode: str = "arrival", late_minutes: int = LATE_MINUTES,
-               num_partitions: int | None = None) -> DataFrame:
+               num_partitions: int | None = None, scaled_edges: bool = False) -> DataFrame:
     """Run the indicator recurrence over ``rows`` (columns ``SCAN_INPUT``)."""
     order = ARRIVAL_ORDER if mode == "arrival" else TIME_ORDER
     late_us = int(late_minutes) * 60 * 1_000_000
@@ -313,7 +317,7 @@ def keyed_scan(rows: DataFrame, mode: str = "arrival", late_minutes: int = LATE_
     clustered = (rows.select(*SCAN_INPUT)
                  .repartition(parts, "comp_code")
                  .sortWithinPartitions("comp_code", F.desc("is_seed"), *order))
-    return clustered.mapInArrow(lambda it: _scan_partition(it, mode, late_us), SCAN_OUTPUT)
+    return clustered.mapInArrow(lambda it: _scan_partition(it, mode, late_us, scaled_edges), SCAN_OUTPUT)
 
 
 def scan_input(prepared: DataFrame) -> DataFrame:
@@ -335,7 +339,8 @@ def _finish(scanned: DataFrame) -> DataFrame:
 
 
 def build_features(quotes: DataFrame, state: DataFrame | None = None,
-                   late_minutes: int = LATE_MINUTES, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+                   late_minutes: int = LATE_MINUTES, chunk_rows: int = CHUNK_ROWS,
+                   scaled_edges: bool = False) -> DataFrame:
     """Feature row per (comp_code, quote_dt) in one pass over arrival order.
 
     A symbol with more than ``chunk_rows`` quotes is scanned in chunks, each a
@@ -344,6 +349,9 @@ def build_features(quotes: DataFrame, state: DataFrame | None = None,
     ``state`` optionally gives each symbol's starting state as feature rows
     (the columns of this function's output); its ``quote_dt`` counts as the
     symbol's newest time.  Only newly emitted rows are returned.
+
+    With ``scaled_edges`` envelopes and jumps follow split-adjusted highs and
+    lows, so that all indicators stay in one unit after a split.
     """
     rows = scan_input(prepare_quotes(quotes, dedupe=False))
     if state is not None:
@@ -354,12 +362,12 @@ def build_features(quotes: DataFrame, state: DataFrame | None = None,
             F.lit(1).alias("is_seed"),
             state_text(F.col("scale"), *[F.col(c) for c in ARRAY_COLUMNS]).alias("s_state"))
         rows = rows.unionByName(seeds)
-    scan = lambda part: keyed_scan(part, "arrival", late_minutes)
+    scan = lambda part: keyed_scan(part, "arrival", late_minutes, scaled_edges=scaled_edges)
     crowded = crowded_symbols(rows, chunk_rows)
     if crowded.isEmpty():
         return _finish(scan(rows))
     crowded = F.broadcast(crowded)
-    chunked = scan_in_chunks(rows.join(crowded, "comp_code", "left_semi"), ARRIVAL_ORDER, scan, chunk_rows)
+    chunked = scan_in_chunks(rows.join(crowded, "comp_code", "left_semi"), ARRIVAL_ORDER, scan, chunk_rows, scaled_edges)
     return _finish(scan(rows.join(crowded, "comp_code", "left_anti")).unionByName(chunked))
 
 

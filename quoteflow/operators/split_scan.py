@@ -120,10 +120,11 @@ def _seeds(chunks: DataFrame, jumps: list) -> DataFrame:
         F.lit(None).cast("timestamp").alias("captured_at"), F.lit(1).alias("is_seed"), text.alias("s_state"))
 
 
-def scan_in_chunks(rows: DataFrame, order: list, scan, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def scan_in_chunks(rows: DataFrame, order: list, scan, chunk_rows: int = CHUNK_ROWS, scaled_edges: bool = False) -> DataFrame:
     """Scan the rows of crowded symbols in chunks; ``scan`` is the plain scan by comp_code.
 
-    ``rows`` are in the scan's input layout and ``order`` is that of arrival.
+    ``rows`` are in the scan's input layout and ``order`` is that of arrival.  ``scaled_edges``
+    says that the scan multiplies highs and lows by the split scale.
     """
     ranked = with_rank(rows, "comp_code", F.desc("is_seed"), *order, column="_rank")
     first = ranked.groupBy("comp_code").agg(F.min("_rank").alias("_first"))
@@ -157,8 +158,9 @@ def scan_in_chunks(rows: DataFrame, order: list, scan, chunk_rows: int = CHUNK_R
     chunks = (chunks.join(products, "key", "left")
               .withColumn("scale_in", F.product(F.coalesce("_scale", "_product", F.lit(1.0))).over(before)).checkpoint())
     adjusted = (factors.join(F.broadcast(chunks.select("key", "scale_in")), "key")
-                .withColumn("adjusted", F.col("price") * F.col("scale_in") * F.product("_factor").over(inside)))
-    maps = (adjusted.select("key", "_rank", "adjusted", "high_price", "low_price").repartition("key").sortWithinPartitions("key", "_rank")
+                .withColumn("_now", F.col("scale_in") * F.product("_factor").over(inside)).withColumn("adjusted", F.col("price") * F.col("_now")))
+    edges = [F.col(name) * (F.col("_now") if scaled_edges else 1.0) for name in ("high_price", "low_price")]
+    maps = (adjusted.select("key", "_rank", "adjusted", edges[0].alias("high_price"), edges[1].alias("low_price")).repartition("key").sortWithinPartitions("key", "_rank")
             .mapInArrow(_chunk_maps, "key string, " + ", ".join(f"{name} array<double>" for name in MAPS)))
     envelopes = (chunks.join(maps, "key", "left").groupBy("comp_code")
                  .applyInPandas(_pass_on_envelopes, "key string, price_in array<double>, high_in array<double>, low_in array<double>"))

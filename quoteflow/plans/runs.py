@@ -19,6 +19,7 @@ from quoteflow.operators import features as fe
 from quoteflow.operators import labels as lb
 from quoteflow.operators import monitoring as mo
 from quoteflow.operators import prepare as pr
+from quoteflow.operators import quality
 from quoteflow.operators import returns as rt
 from quoteflow.operators import signal_model as sm
 from quoteflow.operators import snapshots as sn
@@ -505,3 +506,28 @@ def walk_forward_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def search_input_policies(spark: SparkSession, base_dir: str) -> DataFrame:
     return tr.search_input_policies(tb.strategy_signals(spark, base_dir), _features_once(spark, base_dir))
+
+
+def hot_symbol_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feature rows of the fast feed, a third of whose quotes are of one symbol."""
+    return fe.build_features(tb.read_table(spark, base_dir, "feed_quotes"))
+
+
+def scaled_high_low_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feature rows whose envelopes and jumps follow split-adjusted highs and lows."""
+    return fe.build_features(tb.quotes(spark, base_dir), scaled_edges=True)
+
+
+def runs_vs_market(spark: SparkSession, base_dir: str) -> DataFrame:
+    signals, snapshots = _signals_and_snapshots(spark, base_dir)
+    return bt.runs_vs_market(bt.backtest_ledger(signals, snapshots), signals, snapshots)
+
+
+def layer_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.layer_quality_report(tb.raw_quotes(spark, base_dir), tb.quotes(spark, base_dir), build_features(spark, base_dir))
+
+
+def decisions_from_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """From captured pages to the order to place at their newest hour."""
+    model = f"{new_work_dir(spark, 'decisions')}/model"
+    return tr.decide(_features_once(spark, base_dir), refresh_from_pages(spark, base_dir), model)

@@ -232,3 +232,23 @@ def search_input_policies(signals: DataFrame, features: DataFrame, count: int =
     place = F.row_number().over(Window.partitionBy("run_id").orderBy(F.desc("score"), "candidate"))
     return policies.policy_terms(signals, count, seed).join(summary.withColumn("is_best", place == 1), ["run_id", "candidate"]).select(
         "run_id", "candidate", "weights", "constants", "factors", "final_capital", "score", "is_best")
+
+
+def decide(quotes_features: DataFrame, new_features: DataFrame, model_dir: str) -> DataFrame:
+    """Signals, limit prices and the order to place at the newest hour of new feature rows.
+
+    The signal model is trained on all labelled rows of the stored quotes' features, saved and
+    loaded again.  The order is that of a run with its starting cash and no holdings.
+    """
+    spark = new_features.sparkSession
+    sm.save_signal_model(spark, sm.fit_signal_model(signal_data(quotes_features)), model_dir)
+    rows = sn.snapshot_features(new_features)
+    now = rows.join(F.broadcast(rows.agg(F.max("tick_dt").alias("tick_dt"))), "tick_dt")
+    inputs = F.concat(fe.input_vector(now), F.array(F.lit(0.0))).alias("inputs")
+    scored = sm.score_signals(sm.load_signal_model(spark, model_dir), now.select("comp_code", "tick_dt", "quote_dt", "price", inputs))
+    signals = scored.select(F.lit("now").alias("run_id"), "tick_dt", "comp_code", *sm.SIGNALS)
+    orders = bt.next_orders(bt.backtest_ledger(signals, scored)).select("comp_code", "n_shares")
+    return scored.join(F.broadcast(orders), "comp_code", "left").select(
+        "comp_code", "tick_dt", "quote_dt", "price", *sm.SIGNALS,
+        bt.limit_price(F.col("price"), F.col("buy_price")).alias("buy_limit"),
+        bt.limit_price(F.col("price"), F.col("sell_price")).alias("sell_limit"), F.coalesce("n_shares", F.lit(0)).cast("long").alias("n_shares"))
