@@ -143,7 +143,10 @@ def _lists(column: pa.ListArray, low: int, high: int) -> tuple[np.ndarray, dict[
 
 
 def _windows(texts: DataFrame, window: int) -> DataFrame:
-    """Every window of the texts' ``spans``: its symbol, hash and start."""
+    """Every different window of each text's ``spans``: its symbol, hash and all its starts.
+
+    A text that repeats a few words over and over has few different windows.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, data, starts in wh.text_blocks(batch["text"]):
@@ -153,13 +156,17 @@ def _windows(texts: DataFrame, window: int) -> DataFrame:
                 owner, symbol = np.repeat(owner, size), np.repeat(span["symbol"], size)
                 start = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size - span["low"], size)
                 at = start + (np.cumsum(n_words) - n_words)[owner]
-                rows = pa.array(owner + low)
+                hashes = wh.span_hashes(sums, at, at + window).view(np.int64)
+                order = np.lexsort((hashes, owner))
+                owner, hashes, symbol = owner[order], hashes[order], symbol[order]
+                heads = np.flatnonzero(np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])])[:len(owner)])
+                starts = pa.ListArray.from_arrays(pa.array(np.append(heads, len(order)).astype(np.int32)), pa.array(start[order].astype(np.int32)))
+                rows = pa.array(owner[heads] + low)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["key"].take(rows), batch["node"].take(rows), pa.array(symbol),
-                     pa.array(wh.span_hashes(sums, at, at + window).view(np.int64)), pa.array(start.astype(np.int32))],
-                    ["key", "node", "symbol", "hash", "start"])
+                    [batch["key"].take(rows), batch["node"].take(rows), pa.array(symbol[heads]), pa.array(hashes[heads]), starts],
+                    ["key", "node", "symbol", "hash", "starts"])
 
-    return texts.mapInArrow(cut, "key long, node long, symbol long, hash long, start int")
+    return texts.mapInArrow(cut, "key long, node long, symbol long, hash long, starts array<int>")
 
 
 def _without(texts: DataFrame) -> DataFrame:
@@ -206,7 +213,8 @@ def remove(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "text"
               .agg(F.collect_set(F.struct("symbol", "low", "high")).alias("spans")))
     windows = _windows(texts.join(opened, ["key", "node"]), window)
     first = windows.groupBy("symbol", "hash").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last")
-    found = windows.join(first, ["symbol", "hash"]).where("first < key").select("key", "node", F.col("start").alias("low"), F.col("start").alias("high"))
-    removed = (judged.where("earlier").select("key", "node", "low", "high").union(found)
-               .groupBy("key", "node").agg(F.collect_set(F.struct("low", (F.col("high") + window).alias("high"))).alias("spans")))
+    found = windows.join(first, ["symbol", "hash"]).where("first < key").select("key", "node", F.expr(
+        f"transform(starts, start -> struct(start as low, start + {window} as high))").alias("gone"))
+    whole = judged.where("earlier").select("key", "node", F.expr(f"array(struct(low, high + {window} as high))").alias("gone"))
+    removed = whole.union(found).groupBy("key", "node").agg(F.flatten(F.collect_list("gone")).alias("spans"))
     return _without(texts.join(removed, ["key", "node"], "left")).withColumnRenamed("known", key)
