@@ -89,12 +89,13 @@ def _powers_of_two(sequence: list[Piece]) -> list[list[Piece]]:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", max_tokens: int = 1024,
-                   max_segments: int = 256, separator: int = 0, with_ids: bool = False) -> DataFrame:
+                   max_segments: int = 1024, separator: int = 0, with_ids: bool = False) -> DataFrame:
     """One row per piece of a document, and where it stands in which sequence.
 
     A document is its token ids and the separator.  ``start`` and ``length`` are in tokens,
     ``ids_crc32`` is the checksum of the piece's ids as 32-bit numbers, and ``ids`` holds
-    these themselves if wanted.
+    these themselves if wanted.  Fewer segments than tokens leave sequences of very short
+    documents unfilled.
     """
     limits = np.array([max_tokens, max_segments, max_tokens])
     end_of_text = separator.to_bytes(4, "little")
