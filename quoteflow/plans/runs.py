@@ -495,9 +495,7 @@ def next_quote_scenarios(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def test_and_promote(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = new_work_dir(spark, "promote")
-    return tr.test_and_promote(tb.strategy_signals(spark, base_dir),
-                               _features_once(spark, base_dir), out)
+    return tr.test_and_promote(tb.strategy_signals(spark, base_dir), _features_once(spark, base_dir))
 
 
 def walk_forward_backtest(spark: SparkSession, base_dir: str) -> DataFrame:

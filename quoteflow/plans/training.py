@@ -150,20 +150,16 @@ def search_strategies(signals: DataFrame, features: DataFrame, model_dir: str,
         F.coalesce("is_best", F.lit(False)).alias("is_best"))
 
 
-def test_and_promote(signals: DataFrame, features: DataFrame, model_dir: str,
-                     suites: int = 2) -> DataFrame:
+def test_and_promote(signals: DataFrame, features: DataFrame, suites: int = 2) -> DataFrame:
     """Backtest the current model and production (the stored signals) on the
     same ticks, split into ``suites`` consecutive suites; current is promoted
-    only when its robust score is strictly higher on every suite.  The ticks are
-    those after the current model's training data."""
-    current, hold = train_signal_model(features, os.path.join(model_dir, "current"))
-    vectors = snapshot_vectors(features)
-    unseen = vectors.join(hold.select("tick").distinct(), "tick", "left_semi").select("tick_dt").distinct()
-    signals = bt.dedupe_signals(signals).join(unseen, "tick_dt", "left_semi")
-    cells = signals.select("run_id", "tick_dt", "comp_code").join(
-        vectors, ["tick_dt", "comp_code"])
-    rows = cells.withColumn("inputs", F.concat("inputs", F.array(F.lit(0.0))))
-    scored = sm.score_signals(current, rows)
+    only when its robust score is strictly higher on every suite.  The current
+    model trades each month as trained on earlier data; ticks before there is
+    any such data are left out for both."""
+    models, facts, vectors, _ = monthly_models(features)
+    signals = bt.dedupe_signals(signals).where(F.date_format("tick_dt", "yyyy-MM").isin([month for month, *_ in facts]))
+    cells = signals.select("run_id", "tick_dt", "comp_code").join(vectors, ["tick_dt", "comp_code"])
+    scored = sm.score_by_group(models, cells, "month")
     ticks = bt.run_ticks(signals).select("run_id", "tick_dt", "tick")
     n_ticks = ticks.groupBy("run_id").agg(F.max("tick").alias("_n"))
     suite_of = ticks.join(n_ticks, "run_id").select(
@@ -187,12 +183,12 @@ def test_and_promote(signals: DataFrame, features: DataFrame, model_dir: str,
     return bt.suite_decisions(by_suite, incumbent="production")
 
 
-def walk_forward(features: DataFrame) -> DataFrame:
-    """Trade each calendar month with a signal model of earlier data only.
+def monthly_models(features: DataFrame):
+    """(models by month, (month, training rows, mean buy target) of each, snapshot inputs, labelled rows).
 
-    A labelled row is known from the month of the last tick its label looks at.  Sums of these
-    rows, month by month, give running totals, and a month's model comes from the total of the
-    months before it.  Each month is a backtest run of its own.
+    A month's model knows earlier data only.  A labelled row is known from the month of the last
+    tick its label looks at.  Sums of these rows, month by month, give running totals, and a
+    month's model comes from the total of the months before it.
     """
     vectors = snapshot_vectors(features).withColumn("month", F.date_format("tick_dt", "yyyy-MM"))
     vectors = vectors.withColumn("inputs", F.concat("inputs", F.array(F.lit(0.0))))
@@ -208,7 +204,12 @@ def walk_forward(features: DataFrame) -> DataFrame:
             facts.append((row.month, total.count, float(total.means[0])))
         if row.month in sums:
             total = sums[row.month] if total is None else total + sums[row.month]
+    return models, facts, vectors, data
+
 
+def walk_forward(features: DataFrame) -> DataFrame:
+    """Trade each calendar month, as a backtest run of its own, with a signal model of earlier data only."""
+    models, facts, vectors, data = monthly_models(features)
     trained = features.sparkSession.createDataFrame(facts, "month string, n_train long, mean double")
     scored = sm.score_by_group(models, vectors, "month")
     ledger = bt.backtest_ledger(scored.withColumnRenamed("month", "run_id"), sn.market_snapshots(features))
