@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +29,18 @@ def test_holdout_leaves_out_nine_rows_of_each_symbol(spark):
     assert hold.count() == 4 + 3 + 1
 
 
+def test_inputs_from_the_quotes_equal_those_of_stored_indicators(spark, medium, features):
+    """Prices and split scales are enough for training; no indicators need to be stored."""
+    prices = runs._prices_once(spark, medium)
+    assert not {"price_n", "high_n"} & set(prices.columns)
+    scanned, stored = (tr.price_change_data(rows, inputs)[0].orderBy("comp_code", "quote_dt").toPandas()
+                       for rows, inputs in ((prices, runs._inputs(spark, medium)), (features, None)))
+    assert len(scanned) > 1000
+    assert scanned[["comp_code", "quote_dt"]].equals(stored[["comp_code", "quote_dt"]])
+    assert np.allclose(np.stack(scanned["inputs"]), np.stack(stored["inputs"]), rtol=1e-9)
+    assert np.allclose(scanned["price_ret"], stored["price_ret"])
+
+
 def test_predictions_beat_class_frequencies_and_a_warm_start_is_quicker(spark, features):
     first = new_work_dir(spark, "model")
     predicted = tr.train_price_change(features, first).cache()
