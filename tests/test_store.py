@@ -12,7 +12,7 @@ from quoteflow.operators import features as fe
 from quoteflow.operators import store as st
 from quoteflow.plans import jobs, runs
 from quoteflow.schemas import FEATURE_COLUMNS
-from quoteflow.sources import item_store
+from quoteflow.sources import item_store, layers
 
 
 def test_seed_keeps_present_values_and_fills_defaults(spark, medium):
@@ -124,3 +124,18 @@ def test_documents_with_impossible_times_are_ignored(spark):
     docs = spark.createDataFrame([("events/date=1/A_20231301000000.json", '{"price": 1}'), ("events/date=1/B_20230101000000.json", '{"price": "2"}')],
                                  "obj_key string, body string")
     assert [(row.comp_code, row.vals) for row in st.legacy_items(docs).collect()] == [("B", {"price": 2.0})]
+
+
+def test_a_rebuild_shuffles_wide_rows_once(spark, small, tmp_path, monkeypatch):
+    """Items are written from rows that already lie by date; the store still has every one, in few files."""
+    clustered = []
+    monkeypatch.setattr(layers, "cluster_for_write", lambda rows, cluster=layers.cluster_for_write: clustered.append(1) or cluster(rows))
+    paths = [str(tmp_path / name) for name in ("rows", "store", "log")]
+    rows = jobs.rebuild_store(spark.read.parquet(f"{small}/quotes.parquet"), *paths, "test")
+    assert len(clustered) == 1
+    keys = ["comp_code", "quote_dt", "source_file"]
+    stored, built = item_store.read(spark, paths[1]).select(*keys), rows.select(*keys)
+    assert stored.exceptAll(built).isEmpty()
+    assert built.exceptAll(stored).isEmpty()
+    dates = rows.select(F.to_date("quote_dt")).distinct().count()
+    assert len(list((tmp_path / "store").glob("items/*/*/*.parquet"))) <= 2 * dates
