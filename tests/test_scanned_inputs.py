@@ -34,3 +34,18 @@ def test_training_stores_no_indicators(spark, medium):
     runs.fit_signal_model(spark, medium)
     # The indicators alone are 400 bytes a row.
     assert stored() - before < 300 * runs.build_features(spark, medium).count()
+
+
+def test_columns_beside_crowded_symbols_are_computed_once(spark, small):
+    quotes = tb.quotes(spark, small)
+    keys = quotes.select("comp_code", "quote_dt").distinct().withColumn("note", F.lit("a"))
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = fe.build_features(quotes, chunk_rows=150, beside=keys.mapInArrow(counted, keys.schema))
+    assert rows.where("note = 'a'").count() == fe.build_features(quotes).count()
+    assert computed.value == keys.count()
