@@ -139,3 +139,10 @@ def test_a_rebuild_shuffles_wide_rows_once(spark, small, tmp_path, monkeypatch):
     assert built.exceptAll(stored).isEmpty()
     dates = rows.select(F.to_date("quote_dt")).distinct().count()
     assert len(list((tmp_path / "store").glob("items/*/*/*.parquet"))) <= 2 * dates
+
+
+def test_feature_documents_are_compressed(spark, small, tmp_path):
+    rows = fe.build_features(spark.read.parquet(f"{small}/quotes.parquet"))
+    jobs.write_feature_json(rows, str(tmp_path))
+    text = rows.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0]
+    assert sum(file.stat().st_size for file in tmp_path.rglob("part-*")) < 0.7 * text
