@@ -141,6 +141,24 @@ def test_a_rebuild_shuffles_wide_rows_once(spark, small, tmp_path, monkeypatch):
     assert len(list((tmp_path / "store").glob("items/*/*/*.parquet"))) <= 2 * dates
 
 
+def test_merged_items_are_computed_once(spark, small, tmp_path):
+    computed, path = spark.sparkContext.accumulator(0), str(tmp_path / "store")
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    old = st.pack_items(fe.build_features(spark.read.parquet(f"{small}/quotes.parquet"))).checkpoint()
+    item_store.merge(old, path)
+    new = old.withColumn("vals", F.create_map(F.lit("price"), F.lit(1.0))).where("hour(quote_dt) = 12")
+    item_store.merge(new.mapInArrow(counted, new.schema), path)
+    assert computed.value == new.count()
+    stored = item_store.read(spark, path)
+    assert stored.count() == old.count()
+    assert stored.where("size(vals) = 1").count() == new.count()
+
+
 def test_feature_documents_are_compressed(spark, small, tmp_path):
     rows = fe.build_features(spark.read.parquet(f"{small}/quotes.parquet"))
     jobs.write_feature_json(rows, str(tmp_path))
