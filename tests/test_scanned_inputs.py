@@ -49,3 +49,10 @@ def test_columns_beside_crowded_symbols_are_computed_once(spark, small):
     rows = fe.build_features(quotes, chunk_rows=150, beside=keys.mapInArrow(counted, keys.schema))
     assert rows.where("note = 'a'").count() == fe.build_features(quotes).count()
     assert computed.value == keys.count()
+
+
+def test_quotes_are_shuffled_once_for_model_inputs(spark, small):
+    quotes = tb.quotes(spark, small)
+    rows = quotes.select("comp_code", "quote_dt").withColumn("note", F.lit("a"))
+    plan = fe.scanned_inputs(quotes, rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
