@@ -17,7 +17,7 @@ from quoteflow.session import new_work_dir
 
 @pytest.fixture(scope="module")
 def features(spark, medium):
-    return runs._features_once(spark, medium)
+    return runs.build_features(spark, medium).checkpoint()
 
 
 def test_holdout_leaves_out_nine_rows_of_each_symbol(spark):
